@@ -131,8 +131,10 @@ def cart_snapshots(carts: DataFrame, prefixes=PREFIXES) -> DataFrame:
         "final_item_ids",
         F.aggregate(cart, F.lit(0).cast("decimal(28,2)"),
                     lambda acc, x: (acc + x["price"]).cast("decimal(28,2)")).alias("_cart_value"),
-        F.exists(cart, lambda x: x["category"] == "drink").cast("int").alias("has_drink"),
-        F.exists(cart, lambda x: x["category"] == "dessert").cast("int").alias("has_dessert"),
+        F.exists(cart, lambda x: F.coalesce(x["category"] == "drink", F.lit(False)))
+        .cast("int").alias("has_drink"),
+        F.exists(cart, lambda x: F.coalesce(x["category"] == "dessert", F.lit(False)))
+        .cast("int").alias("has_dessert"),
     )
 
 
@@ -149,6 +151,15 @@ def order_context(food_orders: DataFrame, diners: DataFrame) -> DataFrame:
         weekday_monday0("order_timestamp").alias("weekday"))
 
 
+def order_preferences(food_orders: DataFrame, diners: DataFrame) -> DataFrame:
+    """Every distinct order with its diner's cleaned veg preference, mixed when unknown."""
+    prefs = diners.select("user_id", veg_preference_or_mixed("veg_preference").alias("_pref"))
+    orders = distinct_orders(food_orders).select("order_id", "user_id")
+    joined = dimension_join(orders, prefs, "user_id", "left", salt_cols=["order_id"])
+    return joined.select("order_id", "user_id",
+                         F.coalesce(F.col("_pref"), F.lit("mixed")).alias("veg_preference"))
+
+
 def snapshot_features(snapshots: DataFrame, context: DataFrame) -> DataFrame:
     """Snapshots with the order's context and the cart's value, size and flags."""
     return snapshots.join(context, "order_id", "inner").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.draws import keyed_uniform
 from cartwise.operators import baskets as B
 from cartwise.operators import candidates as C
 from cartwise.sources.schemas import TRAINING_COLUMNS
@@ -47,3 +48,26 @@ def build_training_table(food_orders: DataFrame, order_lines: DataFrame,
     snaps = snapshot_table(food_orders, order_lines, menu_items, diners)
     ranked = ranked_candidates(snaps, menu_items, seed)
     return C.inject_positives(ranked, n_candidates).select(*TRAINING_COLUMNS)
+
+
+def sample_rows(df: DataFrame, key: str, n: int, seed: int = C.SEED,
+                salt: str = "order") -> DataFrame:
+    """Exactly ``min(n, rows)`` rows, uniformly without replacement, with their draw ``u``.
+
+    Every row gets the keyed draw ``u``; the rows with the n smallest draws
+    (ties by key) are kept.  Spark keeps the n best rows per partition and
+    merges those, so the cost is one pass plus n rows per partition.
+    """
+    drawn = df.withColumn("u", keyed_uniform(seed, salt, key))
+    return drawn.orderBy(F.col("u").asc(), F.col(key).asc()).limit(n)
+
+
+def label_balance(rows: DataFrame) -> DataFrame:
+    """Rows, positives, negatives and the positive rate of a training table."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("n_positive"),
+    ).select(
+        "n_rows", "n_positive",
+        (F.col("n_rows") - F.col("n_positive")).alias("n_negative"),
+        F.try_divide(F.col("n_positive"), F.col("n_rows")).cast("double").alias("positive_rate"))

@@ -2,8 +2,14 @@
 
 On a cluster this is the folder the cluster names in ``spark.checkpoint.dir``
 (HDFS, S3, ...), visible to every executor, so written tables survive the loss
-of any executor.  The same folder is registered as the Spark checkpoint
-directory, which ``DataFrame.checkpoint()`` and MLlib use to cut lineage.
+of any executor.  The same folder backs ``DataFrame.checkpoint()``, which
+MLlib and the multi-round replay use to cut lineage.
+
+Tables are published as immutable versions: each write goes to a new
+``v<time>-<id>`` folder, and readers take the newest version that holds a
+``_SUCCESS`` marker.  A job stopped half-way leaves an incomplete version that
+no reader ever sees, a rerun publishes a fresh one, and no job ever deletes
+a folder it did not make in the same run.
 """
 
 from __future__ import annotations
@@ -11,10 +17,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+APP_FOLDER = "cartwise"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,33 +48,100 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:12]
 
 
-def source_fingerprint(spark: SparkSession, base: str, tables: list[str]) -> str:
-    """Digest of the input files (paths, sizes, modification times).
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark job finished writing ``path`` (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def data_size(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(bytes, files) under ``path``, or None when it does not exist."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return int(summary.getLength()), int(summary.getFileCount())
+
+
+def source_fingerprint(spark: SparkSession, base: str, tables: list[str],
+                       fmt: str = "parquet") -> str:
+    """Digest of the input files (path, size, file count, modification time).
 
     Derived tables are stored under this digest, so a changed input never
     reuses a stale result.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [base]
+    parts = [os.path.abspath(base) if "://" not in base else base]
     for t in tables:
-        p = jvm.org.apache.hadoop.fs.Path(os.path.join(base, f"{t}.parquet"))
-        fs = p.getFileSystem(conf)
+        path = os.path.join(base, f"{t}.{fmt}")
+        p, fs = _fs(spark, path)
         if not fs.exists(p):
             parts.append(f"{t}:missing")
             continue
         summary = fs.getContentSummary(p)
         status = fs.getFileStatus(p)
-        parts.append(f"{t}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+        parts.append(f"{t}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{status.getModificationTime()}")
     return fingerprint(*parts)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def new_version_name() -> str:
+    """A folder name that sorts after every earlier version."""
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark job finished writing ``path`` (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version under ``folder``, or None."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
+                   reverse=True)
+    for name in names:
+        if name.startswith("v") and is_complete(spark, os.path.join(folder, name)):
+            return os.path.join(folder, name)
+    return None
+
+
+def publish(df: DataFrame, folder: str, fmt: str = "parquet",
+            partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``folder``; return its path.
+
+    The new version replaces earlier ones for every reader once its
+    ``_SUCCESS`` marker exists; earlier versions are left in place.
+    """
+    path = os.path.join(folder, new_version_name())
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return path
+
+
+def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest complete version of the table at ``folder``, or None."""
+    path = latest_version(spark, folder)
+    return None if path is None else spark.read.format(fmt).load(path)
+
+
+def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table at ``folder``, building and publishing it first if absent.
+
+    Writing a derived table to the shared folder both cuts its lineage (a
+    lost executor recomputes nothing before it) and lets later jobs on the
+    same inputs reuse it.
+    """
+    df = read_published(spark, folder)
+    if df is None:
+        publish(build(), folder)
+        df = read_published(spark, folder)
+    return df
