@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.sources.schemas import FEATURE_COLUMNS
+from cartwise.sources.workspace import latest_version, new_version_name
 
 CODE_COLUMN = "candidate_category_code"
 CODED_FEATURES = [CODE_COLUMN if c == "candidate_category" else c for c in FEATURE_COLUMNS]
@@ -40,8 +41,10 @@ def category_codes(train_rows: DataFrame) -> DataFrame:
 
 def feature_rows(rows: DataFrame, codes: DataFrame, split: DataFrame) -> DataFrame:
     """Keys, split side, the ten features in stored order (category coded) and the label."""
-    coded = rows.join(F.broadcast(codes.withColumnRenamed("category", "candidate_category")),
-                      "candidate_category", "left")
+    # The codes table has one row per category, a handful at most.
+    lookup = codes.select(F.col("category").alias("candidate_category"),
+                          F.col("code").alias(CODE_COLUMN))
+    coded = rows.join(F.broadcast(lookup), "candidate_category", "left")
     sides = split.select("snapshot_id", "split")
     return coded.join(sides, "snapshot_id", "inner").select(
         "snapshot_id", "candidate_item_id", "split",
@@ -49,7 +52,7 @@ def feature_rows(rows: DataFrame, codes: DataFrame, split: DataFrame) -> DataFra
         "label")
 
 
-def ranker_pipeline(trees: int = 100, depth: int = 6, rate: float = 0.1,
+def ranker_estimator(trees: int = 100, depth: int = 6, rate: float = 0.1,
                     seed: int = 42) -> Pipeline:
     """Indexer, assembler and a GBT classifier with no class weights or early stopping."""
     assembler = VectorAssembler(inputCols=CODED_FEATURES, outputCol="features",
@@ -64,7 +67,7 @@ def train_ranker(train_rows: DataFrame, trees: int = 100, depth: int = 6,
                  rate: float = 0.1, seed: int = 42) -> PipelineModel:
     """Fit the ranker on training-period rows."""
     data = train_rows.select(*FEATURE_COLUMNS, F.col("label").cast("double").alias("label"))
-    return ranker_pipeline(trees, depth, rate, seed).fit(data)
+    return ranker_estimator(trees, depth, rate, seed).fit(data)
 
 
 def score_candidates(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -80,21 +83,37 @@ def feature_list(model: PipelineModel) -> list[str]:
     return ["candidate_category" if c == CODE_COLUMN else c for c in coded]
 
 
-def save_ranker(model: PipelineModel, path: str) -> str:
-    """Store the model, its ordered feature list and its category codes under ``path``."""
+COMMIT_MARKER = "_committed"
+
+
+def save_ranker(model: PipelineModel, folder: str) -> str:
+    """Store a new version of the ranker under ``folder``; return the version's path.
+
+    The version holds the fitted stages, the ordered feature list and the
+    category codes; a commit marker written last makes it visible to
+    :func:`latest_ranker`, so a stop half-way never leaves a usable but
+    incomplete model.
+    """
     spark = SparkSession.getActiveSession()
-    model.write().overwrite().save(os.path.join(path, "model"))
+    path = os.path.join(folder, new_version_name())
+    model.write().save(os.path.join(path, "model"))
     spark.createDataFrame([(i + 1, f) for i, f in enumerate(feature_list(model))],
                           "position INT, feature STRING") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(path, "feature_list"))
+        .coalesce(1).write.json(os.path.join(path, "feature_list"))
     labels = model.stages[0].labelsArray[0]
     spark.createDataFrame([(c, i) for i, c in enumerate(labels)], "category STRING, code INT") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(path, "category_codes"))
+        .coalesce(1).write.json(os.path.join(path, "category_codes"))
+    spark.range(1).coalesce(1).write.parquet(os.path.join(path, COMMIT_MARKER))
     return path
 
 
+def latest_ranker(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest committed ranker version under ``folder``, or None."""
+    return latest_version(spark, folder, COMMIT_MARKER)
+
+
 def load_ranker(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str], DataFrame]:
-    """Restore a stored ranker with its feature list and category codes."""
+    """Restore a stored ranker version with its feature list and category codes."""
     model = PipelineModel.load(os.path.join(path, "model"))
     features = [r["feature"] for r in spark.read.schema("position INT, feature STRING")
                 .json(os.path.join(path, "feature_list")).orderBy("position").collect()]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
@@ -70,3 +70,43 @@ def exact_quantile(df: DataFrame, col: str, q: float, scale: int = 100) -> float
         return v_lo / scale
     v_hi = kth_smallest(df, scaled, hi_i)
     return (v_lo + frac * (v_hi - v_lo)) / scale
+
+
+def percentile_summary(df: DataFrame, col: str, by: list[str] | tuple = (),
+                       qs: tuple = (0.5, 0.95, 0.99),
+                       names: tuple = ("p50", "p95", "p99")) -> DataFrame:
+    """Exact interpolated percentiles, mean and max of ``col`` per group of ``by``.
+
+    Percentile q is linear interpolation at position q * (n - 1) of the sorted
+    non-null values (numpy's default).  Values are first counted per group and
+    distinct value, with partial counts on the map side, so a group holding a
+    third of all rows costs no more than its number of distinct values; only
+    those (value, count) pairs are ordered, by a window over the group.
+    """
+    by = list(by)
+    v = F.col(col)
+    counts = (df.where(v.isNotNull()).groupBy(*by, col)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    order = Window.partitionBy(*by).orderBy(col)
+    whole = Window.partitionBy(*by)
+    cum = (counts.withColumn("_hi", F.sum("_c").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+        .withColumn("_n", F.sum("_c").over(whole)))
+    aggs = [F.first("_n").alias("n"),
+            (F.sum(v * F.col("_c")) / F.first("_n")).alias("mean"),
+            F.max(v).alias("max")]
+    for q, name in zip(qs, names):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        i_lo = F.floor(pos)
+        i_hi = F.least(i_lo + 1, F.col("_n") - 1)
+        at = lambda i: F.max(F.when((F.col("_lo") <= i) & (i < F.col("_hi")), v))
+        aggs += [at(i_lo).alias(f"_{name}_lo"), at(i_hi).alias(f"_{name}_hi"),
+                 F.first(pos - i_lo).alias(f"_{name}_f")]
+    res = cum.groupBy(*by).agg(*aggs)
+    outs = [F.col(f"_{n}_lo") + F.col(f"_{n}_f") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))
+            for n in names]
+    return res.select(*by, F.col("n").cast("long").alias("n"),
+                      *[o.cast("double").alias(n) for o, n in zip(outs, names)],
+                      F.col("mean").cast("double").alias("mean"),
+                      F.col("max").cast("double").alias("max"))

@@ -99,15 +99,18 @@ def new_version_name() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version under ``folder``, or None."""
+def latest_version(spark: SparkSession, folder: str, marker: str = "") -> str | None:
+    """The newest complete version under ``folder``, or None.
+
+    A version is complete when ``<version>/<marker>/_SUCCESS`` exists.
+    """
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return None
     names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
                    reverse=True)
     for name in names:
-        if name.startswith("v") and is_complete(spark, os.path.join(folder, name)):
+        if name.startswith("v") and is_complete(spark, os.path.join(folder, name, marker)):
             return os.path.join(folder, name)
     return None
 
