@@ -4,7 +4,27 @@ Files are always read with these schemas, never inferred, so a feed whose
 columns drift fails loudly instead of silently changing types.
 """
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(),
+          "STRING": StringType(), "TIMESTAMP_NTZ": TimestampNTZType()}
+
+
+def _schema(ddl: str) -> StructType:
+    """A StructType from a flat ``name TYPE, ...`` list, without a Spark session."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
 RAW_DDL = {
     "restaurants": (
@@ -29,7 +49,7 @@ RAW_DDL = {
     ),
 }
 
-RAW_SCHEMAS = {name: StructType.fromDDL(ddl) for name, ddl in RAW_DDL.items()}
+RAW_SCHEMAS = {name: _schema(ddl) for name, ddl in RAW_DDL.items()}
 
 # Columns of the labelled training table, in the order the ranker's tools expect.
 TRAINING_COLUMNS = [
