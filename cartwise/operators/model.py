@@ -67,6 +67,11 @@ def train_ranker(train_rows: DataFrame, trees: int = 100, depth: int = 6,
                  rate: float = 0.1, seed: int = 42) -> PipelineModel:
     """Fit the ranker on training-period rows."""
     data = train_rows.select(*FEATURE_COLUMNS, F.col("label").cast("double").alias("label"))
+    # Boosting makes one pass per tree level over its cached input, so the
+    # input must span every core; a small table may arrive in one partition.
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
     return ranker_estimator(trees, depth, rate, seed).fit(data)
 
 

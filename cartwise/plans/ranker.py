@@ -52,6 +52,13 @@ FROM training t JOIN spl s USING (snapshot_id)
 LEFT JOIN codes c ON c.candidate_category = t.candidate_category
 """
 
+TRAIN_RANKER_SQL = """
+SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES
+  (1, 'cart_value'), (2, 'cart_item_count'), (3, 'has_drink'), (4, 'has_dessert'),
+  (5, 'hour_of_day'), (6, 'weekday'), (7, 'candidate_price'), (8, 'candidate_category'),
+  (9, 'candidate_popularity'), (10, 'matches_user_veg_pref')) t(position, feature)
+"""
+
 
 def ranker_folder(mk: Marketplace) -> str:
     return mk.output_path("ranker")
@@ -177,11 +184,12 @@ def model_replay_summary(spark: SparkSession, base: str) -> DataFrame:
 def ranker_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Scores of test rows before and after storing and restoring the ranker.
 
-    The model is fitted here, scored, stored as a new version, and restored
-    in a new session before scoring again.
+    The stored ranker (fitted first if none exists) scores the test rows,
+    is stored again as a new version with its feature list and category
+    codes, and is restored in a new session that scores them again.
     """
     mk = Marketplace(spark, base)
-    model = ML.train_ranker(mk.train_rows, TREES, DEPTH, RATE, SEED)
+    _, model = restored_model(mk)
     keys = ["snapshot_id", "candidate_item_id"]
     before = ML.score_candidates(model, mk.test_rows).select(
         *keys, F.col(SCORE).alias("pred_prob_before"))
@@ -189,7 +197,7 @@ def ranker_round_trip(spark: SparkSession, base: str) -> DataFrame:
     fresh = spark.newSession()
     restored, features, _ = ML.load_ranker(fresh, path)
     if features != ML.feature_list(model):
-        raise AssertionError(f"restored feature list {features} differs from the fitted one")
+        raise AssertionError(f"restored feature list {features} differs from the stored one")
     test_again = Marketplace(fresh, base).test_rows
     after = ML.score_candidates(restored, test_again).select(
         *keys, F.col(SCORE).alias("pred_prob_after"))

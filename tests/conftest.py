@@ -13,6 +13,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 RAW_TABLES = ["restaurants", "menu_items", "diners", "food_orders", "order_lines"]
 
