@@ -57,6 +57,17 @@ class Marketplace:
         digest = W.source_fingerprint(self.spark, self.base, RAW_TABLES, self.feeds.fmt)
         return os.path.join(W.shared_root(self.spark), W.APP_FOLDER, f"{digest}-{CODE_DIGEST}")
 
+    @cached_property
+    def stream_root(self) -> str:
+        """Folder of streaming state and outputs for this feed location.
+
+        Keyed by the feed's location, not its content, so a stream restarted
+        after new files arrive resumes from its checkpoint.
+        """
+        where = os.path.abspath(self.base) if "://" not in self.base else self.base
+        return os.path.join(W.shared_root(self.spark), W.APP_FOLDER, "streams",
+                            f"{W.fingerprint(where)}-{CODE_DIGEST}")
+
     def output_path(self, name: str) -> str:
         """Folder of a published table (each write adds a version that replaces the last)."""
         return os.path.join(self.root, "tables", name)
