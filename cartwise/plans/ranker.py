@@ -169,6 +169,25 @@ def cold_start_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_snapshots"))
 
 
+def prior_cohort_report(spark: SparkSession, base: str) -> DataFrame:
+    """Model and popularity acceptance by leak-free cohort.
+
+    Cohorts come from each diner's orders placed strictly before the
+    snapshot's order (``cold_start_prior_orders``), so no future order decides
+    whether a diner counts as new.
+    """
+    mk = Marketplace(spark, base)
+    cohorts = K.prior_order_cohorts(E.snapshot_users(mk), mk.orders).select(
+        "snapshot_id", "cohort")
+    both = (model_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_m"))
+            .join(E.popularity_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_b")),
+                  "snapshot_id")
+            .join(cohorts, "snapshot_id"))
+    return both.groupBy("cohort").agg(
+        F.avg("_m").alias("model_acceptance"), F.avg("_b").alias("baseline_acceptance"),
+        F.count(F.lit(1)).alias("n_snapshots"))
+
+
 def model_replay(spark: SparkSession, base: str, rounds: int = 3) -> DataFrame:
     """Rounds of model recommendations per test snapshot, rescoring after each accept."""
     mk = Marketplace(spark, base)
