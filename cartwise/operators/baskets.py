@@ -34,10 +34,11 @@ def distinct_orders(food_orders: DataFrame) -> DataFrame:
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """One row per (order_id, line_no); rows sharing both are exact copies.
 
-    Deduplicating on the key lets the map side drop copies before the shuffle,
-    so even a line repeated a billion times costs one row per map task.
+    Lines are hash-partitioned by ``order_id`` once, and the deduplication
+    runs inside that partitioning: every later per-order step (sequencing,
+    gathering carts, totals) reuses it, so the lines are shuffled only once.
     """
-    return order_lines.dropDuplicates(["order_id", "line_no"])
+    return order_lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
 
 
 def menu_catalogue(menu_items: DataFrame) -> DataFrame:

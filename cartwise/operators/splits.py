@@ -44,7 +44,18 @@ def temporal_split(headers: DataFrame, ratio: float = RATIO) -> DataFrame:
 
     Ties at the cutoff go to test, so both snapshots of an order share a side.
     """
-    cutoff = snapshot_cutoff(headers, ratio)
+    return label_split(headers, snapshot_cutoff(headers, ratio))
+
+
+def is_test(cutoff) -> "F.Column":
+    """True for rows on the test side of ``cutoff`` (all rows when there is none)."""
+    if cutoff is None:
+        return F.lit(True)
+    return F.col("order_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")
+
+
+def label_split(headers: DataFrame, cutoff) -> DataFrame:
+    """snapshot_id, order_timestamp, split and cutoff for a known cutoff."""
     cut = F.lit(cutoff).cast("timestamp_ntz")
     return headers.select(
         "snapshot_id", "order_timestamp",

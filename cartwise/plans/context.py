@@ -129,8 +129,9 @@ class Marketplace:
                                          self.menu_items, self.diners),
                   self.output_path("training_table"))
         self.__dict__.pop("training", None)
-        for name in ("headers", "split", "test_rows", "train_rows"):
+        for name in ("headers", "cutoff", "split", "test_rows", "train_rows", "test_headers"):
             self.__dict__.pop(name, None)
+        W.publish(S.snapshot_headers(self.training), self.output_path("snapshot_headers"))
         return self.training
 
     @cached_property
@@ -143,24 +144,41 @@ class Marketplace:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return S.snapshot_headers(self.training)
+        """One row per training snapshot, written once beside the training table.
+
+        The exact time cutoff and the value percentiles search this table (one
+        row per snapshot) rather than the training rows (one per candidate).
+        """
+        return W.materialize(self.spark, self.output_path("snapshot_headers"),
+                             lambda: S.snapshot_headers(self.training))
+
+    @cached_property
+    def cutoff(self):
+        """Timestamp at position floor(0.8 n) among the n snapshot timestamps."""
+        return S.snapshot_cutoff(self.headers)
 
     @cached_property
     def split(self) -> DataFrame:
         """snapshot_id, order_timestamp, split, cutoff for every training snapshot."""
-        return S.temporal_split(self.headers)
+        return S.label_split(self.headers, self.cutoff)
 
     @cached_property
     def test_rows(self) -> DataFrame:
-        """Training rows of test-side snapshots."""
-        test = self.split.where(F.col("split") == "test").select("snapshot_id")
-        return self.training.join(test, "snapshot_id", "left_semi")
+        """Training rows of test-side snapshots.
+
+        A snapshot's side depends only on its order's timestamp, which every
+        row carries, so this is a filter pushed into the scan, not a join.
+        """
+        return self.training.where(S.is_test(self.cutoff))
 
     @cached_property
     def train_rows(self) -> DataFrame:
         """Training rows of train-side snapshots."""
-        train = self.split.where(F.col("split") == "train").select("snapshot_id")
-        return self.training.join(train, "snapshot_id", "left_semi")
+        return self.training.where(~S.is_test(self.cutoff))
+
+    @cached_property
+    def test_headers(self) -> DataFrame:
+        return self.headers.where(S.is_test(self.cutoff))
 
     @cached_property
     def timed_orders(self) -> DataFrame:

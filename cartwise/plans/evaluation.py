@@ -291,8 +291,7 @@ def approx_cart_value_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def test_headers(mk: Marketplace) -> DataFrame:
-    test = mk.split.where(F.col("split") == "test").select("snapshot_id")
-    return mk.headers.join(test, "snapshot_id", "left_semi")
+    return mk.test_headers
 
 
 def segment_popularity_report(spark: SparkSession, base: str) -> DataFrame:
