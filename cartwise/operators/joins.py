@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Dimensions up to this many rows are broadcast to every task.  The joined
+# dimensions are projected to a few narrow columns first (ids, prices,
+# short labels), so this bounds a broadcast to some tens of MB.
+BROADCAST_ROWS = 1_000_000
 # A key with more fact rows than this is split over several tasks.
 ROWS_PER_TASK = 1_000_000
 

@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 BUCKETS = 4096
 
 
-def kth_smallest(df: DataFrame, value: Column, k: int, buckets: int = BUCKETS) -> int | None:
+def kth_smallest(df: DataFrame, value: Column, k: int, buckets: int = BUCKETS,
+                 weight: Column | None = None) -> int | None:
     """The zero-based ``k``-th smallest of the non-null long ``value`` (repeats kept).
 
-    Returns None when there are at most k values.
+    With ``weight``, each row stands for that many repeats of its value (a
+    table of value counts).  Returns None when there are at most k values.
     """
-    vals = df.select(value.cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    vals = df.select(value.cast("long").alias("_v"), w.alias("_n")).where(F.col("_v").isNotNull())
     stats = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
+                     F.sum("_n").alias("n")).first()
     if stats is None or stats["n"] is None or stats["n"] <= k:
         return None
     lo, hi, rank = stats["lo"], stats["hi"], k
@@ -33,7 +36,7 @@ def kth_smallest(df: DataFrame, value: Column, k: int, buckets: int = BUCKETS) -
         width = max(1, math.ceil((hi - lo + 1) / buckets))
         hist = (vals.where(F.col("_v").between(lo, hi))
                 .groupBy(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)).alias("b"))
-                .count().collect())
+                .agg(F.sum("_n").alias("count")).collect())
         seen = 0
         for row in sorted(hist, key=lambda r: r["b"]):
             if seen + row["count"] > rank:
@@ -55,21 +58,29 @@ def exact_quantile(df: DataFrame, col: str, q: float, scale: int = 100) -> float
     """Linear-interpolation quantile at position ``q * (n - 1)`` of a decimal column.
 
     Values are compared as integers after multiplying by ``scale`` (cents for
-    money), so the result is exact for values with that many decimals.
+    money), so the result is exact for values with that many decimals.  The
+    column is first reduced to (value, count) pairs, one pass over ``df``;
+    the search passes then read only those pairs, whose number is bounded by
+    the value range, not by the rows.
     """
     scaled = F.round(F.col(col) * F.lit(scale)).cast("long")
-    n = df.where(F.col(col).isNotNull()).count()
-    if n == 0:
-        return None
-    pos = q * (n - 1)
-    lo_i = math.floor(pos)
-    hi_i = min(n - 1, lo_i + 1)
-    v_lo = kth_smallest(df, scaled, lo_i)
-    frac = pos - lo_i
-    if frac == 0 or hi_i == lo_i:
-        return v_lo / scale
-    v_hi = kth_smallest(df, scaled, hi_i)
-    return (v_lo + frac * (v_hi - v_lo)) / scale
+    counts = (df.select(scaled.alias("_s")).where(F.col("_s").isNotNull())
+              .groupBy("_s").agg(F.count(F.lit(1)).alias("_c")).persist())
+    try:
+        n = counts.agg(F.sum("_c")).first()[0] or 0
+        if n == 0:
+            return None
+        pos = q * (n - 1)
+        lo_i = math.floor(pos)
+        hi_i = min(n - 1, lo_i + 1)
+        v_lo = kth_smallest(counts, F.col("_s"), lo_i, weight=F.col("_c"))
+        frac = pos - lo_i
+        if frac == 0 or hi_i == lo_i:
+            return v_lo / scale
+        v_hi = kth_smallest(counts, F.col("_s"), hi_i, weight=F.col("_c"))
+        return (v_lo + frac * (v_hi - v_lo)) / scale
+    finally:
+        counts.unpersist()
 
 
 def percentile_summary(df: DataFrame, col: str, by: list[str] | tuple = (),

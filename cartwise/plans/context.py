@@ -182,7 +182,10 @@ class Marketplace:
 
     @cached_property
     def timed_orders(self) -> DataFrame:
-        return B.timed_orders(self.food_orders)
+        """Distinct timed orders' keys, written once: the order split searches them."""
+        return W.materialize(self.spark, self.output_path("timed_orders"),
+                             lambda: B.timed_orders(self.food_orders).select(
+                                 "order_id", "user_id", "order_timestamp"))
 
     @cached_property
     def order_split(self) -> DataFrame:

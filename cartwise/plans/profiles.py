@@ -13,7 +13,7 @@ from cartwise.functions.cleaning import category_or_empty, clean_text
 from cartwise.operators import cohorts as K
 from cartwise.operators import profiling as P
 from cartwise.operators.baskets import distinct_lines
-from cartwise.operators.quantiles import percentile_summary
+from cartwise.operators.quantiles import exact_quantile, percentile_summary
 from cartwise.operators.segments import APPROX_ACCURACY
 from cartwise.plans.context import Marketplace
 
@@ -245,10 +245,10 @@ def order_profile(spark: SparkSession, base: str) -> DataFrame:
     times = totals.agg(F.count(F.lit(1)).alias("n_orders"),
                        F.min("order_timestamp").alias("first_order"),
                        F.max("order_timestamp").alias("last_order")).first()
-    values = percentile_summary(totals, "total_order_value", qs=(0.5,), names=("p50",)).first()
+    mean = totals.agg(F.avg("total_order_value")).first()[0]
+    median = exact_quantile(totals, "total_order_value", 0.5, scale=100)
     return spark.createDataFrame(
-        [(times["n_orders"], times["first_order"], times["last_order"],
-          values["mean"] if values else None, values["p50"] if values else None)],
+        [(times["n_orders"], times["first_order"], times["last_order"], mean, median)],
         "n_orders BIGINT, first_order TIMESTAMP_NTZ, last_order TIMESTAMP_NTZ, "
         "mean_order_value DOUBLE, median_order_value DOUBLE")
 
