@@ -22,14 +22,15 @@ BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 1_000_000
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     return df.limit(max_rows + 1).count() <= max_rows
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
-                   how: str = "inner", max_broadcast_rows: int = BROADCAST_ROWS,
-                   rows_per_task: int = ROWS_PER_TASK,
+                   how: str = "inner", max_broadcast_rows: int | None = None,
+                   rows_per_task: int | None = None,
                    salt_cols: list[str] | None = None) -> DataFrame:
     """Join a large fact table to a dimension keyed by ``keys``.
 
@@ -38,6 +39,7 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
     spread a hot key's rows; by default all fact columns are hashed.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
     if is_small(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), keys, how)
     counts = fact.groupBy(*keys).count()
@@ -45,11 +47,11 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
            .select(*keys, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n_salt")))
     spread = salt_cols or fact.columns
     fact_s = (fact.join(F.broadcast(hot), keys, "left")
-              .withColumn("_salt", F.when(F.col("_n_salt").isNull(), F.lit(0))
-                          .otherwise(F.pmod(F.xxhash64(*spread), F.col("_n_salt"))))
+              .withColumn("_salt", F.when(F.col("_n_salt").isNull(), F.lit(0).cast("long"))
+                          .otherwise(F.pmod(F.xxhash64(*spread), F.col("_n_salt").cast("long"))))
               .drop("_n_salt"))
     dim_s = (dim.join(F.broadcast(hot), keys, "left")
              .withColumn("_salt", F.explode(F.sequence(
-                 F.lit(0), F.coalesce(F.col("_n_salt"), F.lit(1)) - 1)).cast("long"))
+                 F.lit(0).cast("long"), F.coalesce(F.col("_n_salt"), F.lit(1)).cast("long") - 1)))
              .drop("_n_salt"))
     return fact_s.join(dim_s, keys + ["_salt"], how).drop("_salt")

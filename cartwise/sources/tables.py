@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.sources.schemas import RAW_SCHEMAS
+from cartwise.sources.workspace import latest_version, new_version_name, publish
 
 
 def _fmt_of(path: str, fmt: str | None) -> str:
@@ -27,19 +28,29 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str | None = Non
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path``, replacing earlier output.
+    """Write ``df`` as the newest version of the table at ``path``; return the version's path.
 
-    Overwrite makes a rerun after a failure idempotent: the new run replaces
-    whatever the failed one left, and readers only trust complete output.
+    Each write adds a complete version folder that replaces earlier ones for
+    readers (:func:`read_latest`), so a rerun after a failure never mixes
+    with partial output and nothing already written is deleted.  CSV output
+    has a header and keeps the column order of ``df``.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
-    return path
+        version = os.path.join(path, new_version_name())
+        writer = df.write.mode("errorifexists").option("header", True)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.csv(version)
+        return version
+    return publish(df, path, fmt, partition_by)
+
+
+def read_latest(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version written by :func:`write_table`, with ``table``'s schema."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return read_table(spark, version, table, fmt)
 
 
 @dataclass

@@ -27,19 +27,26 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 APP_FOLDER = "cartwise"
 
 
+# Roots made for applications that name no shared folder, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a unit test), a fresh folder is
-    made under the system temporary folder and registered, so one session
-    always uses one root.
+    When the setting is absent (a laptop or a unit test), one fresh folder is
+    made under the system temporary folder for the whole application and
+    registered as its checkpoint directory.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="cartwise-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        app = sc.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="cartwise-")
+        root = _LOCAL_ROOTS[app]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -38,8 +37,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cartwise-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

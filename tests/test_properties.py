@@ -85,6 +85,35 @@ def test_replay_with_changing_scores_matches_a_brute_force_loop(spark, base):
             count += accepts
 
 
+def test_consistent_count_option_matches_a_brute_force_loop(spark, base):
+    mk = Marketplace(spark, base)
+    rows = mk.test_rows.select("snapshot_id", "candidate_item_id", "label", "cart_item_count",
+                               "candidate_popularity", "candidate_price")
+
+    def score(df):
+        # Made-up scorer: cheap items gain as the cart grows.
+        return df.withColumn("pred_prob", F.col("candidate_popularity")
+                             - F.col("cart_item_count") * F.col("candidate_price") / 2000.0)
+
+    got = {(r["snapshot_id"], r["round"]): r["cumulative_accepts"]
+           for r in R.sequential_replay(rows, score, 10, 3, consistent_count=True).collect()}
+    data = {}
+    for r in rows.collect():
+        data.setdefault(r["snapshot_id"], []).append(r)
+    for sid, cands in data.items():
+        remaining, accepts = list(cands), 0
+        for rnd in (1, 2, 3):
+            count = cands[0]["cart_item_count"] + accepts
+            ranked = sorted(remaining, key=lambda c: (
+                -(c["candidate_popularity"] - count * c["candidate_price"] / 2000.0),
+                c["candidate_item_id"]))[:10]
+            hit = next((c for c in ranked if c["label"] == 1), None)
+            if hit is not None:
+                accepts += 1
+                remaining.remove(hit)
+            assert got[(sid, rnd)] == accepts
+
+
 def test_results_do_not_depend_on_partitioning(spark, base):
     before = sorted(carts.weighted_candidate_sample(spark, base).collect())
     old = spark.conf.get("spark.sql.shuffle.partitions")
@@ -115,3 +144,11 @@ def test_frequency_draws_follow_weights(spark, base):
     # The mean weight of drawn diners is the weighted second moment over the first.
     expected = mk.diners.agg(F.sum(F.col("order_frequency") ** 2)).first()[0] / total_w
     assert joined.agg(F.avg("order_frequency")).first()[0] == pytest.approx(expected, rel=0.05)
+
+
+def test_csv_round_trip(spark, base, tmp_path):
+    from cartwise.sources.tables import read_latest, read_table, write_table
+    orders = read_table(spark, f"{base}/food_orders.parquet", "food_orders")
+    write_table(orders, str(tmp_path / "orders"), fmt="csv")
+    back = read_latest(spark, str(tmp_path / "orders"), "food_orders", fmt="csv")
+    assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
