@@ -57,9 +57,12 @@ def ranker_estimator(trees: int = 100, depth: int = 6, rate: float = 0.1,
     """Indexer, assembler and a GBT classifier with no class weights or early stopping."""
     assembler = VectorAssembler(inputCols=CODED_FEATURES, outputCol="features",
                                 handleInvalid="keep")
+    # Trees of depth 6 are small enough to ship to every task, so node ids are
+    # not cached (measured faster); the running predictions are still
+    # checkpointed every 10 trees, so a lost executor never recomputes more.
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees,
                         maxDepth=depth, stepSize=rate, seed=seed,
-                        cacheNodeIds=True, checkpointInterval=10)
+                        cacheNodeIds=False, checkpointInterval=10)
     return Pipeline(stages=[category_indexer(), assembler, gbt])
 
 
