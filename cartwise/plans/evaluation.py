@@ -302,9 +302,9 @@ def segment_popularity_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_users(mk: Marketplace) -> DataFrame:
-    """snapshot_id, user_id, order_timestamp of every test snapshot."""
+    """snapshot_id, order_id, user_id of every test snapshot (one row per snapshot)."""
     return mk.test_rows.groupBy("snapshot_id").agg(
-        F.first("user_id").alias("user_id"), F.first("order_timestamp").alias("order_timestamp"))
+        F.first("order_id").alias("order_id"), F.first("user_id").alias("user_id"))
 
 
 def cold_start_popularity_report(spark: SparkSession, base: str) -> DataFrame:
