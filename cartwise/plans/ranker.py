@@ -188,6 +188,29 @@ def prior_cohort_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_snapshots"))
 
 
+def category_acceptance(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
+    """Which add-on categories each ranker wins on, over test snapshots.
+
+    For popularity and the model: per candidate category, the bought items
+    shown in the top k (hits), the snapshots with at least one such hit,
+    their share of all test snapshots, and the hits' revenue.
+    """
+    mk = Marketplace(spark, base)
+    scored = scored_test_rows(mk)
+    n_snapshots = mk.test_headers.count()
+    ranked = None
+    for name, score in (("popularity", "candidate_popularity"), ("model", SCORE)):
+        r = M.rank_candidates(scored, score).where((F.col("rank") <= k) & (F.col("label") == 1))
+        r = r.select("snapshot_id", "candidate_category", "candidate_price",
+                     F.lit(name).alias("ranker"))
+        ranked = r if ranked is None else ranked.unionByName(r)
+    return ranked.groupBy("ranker", F.col("candidate_category").alias("category")).agg(
+        F.count(F.lit(1)).alias("n_hits"),
+        F.countDistinct("snapshot_id").alias("snapshots_with_hit"),
+        (F.countDistinct("snapshot_id") / F.lit(n_snapshots)).alias("hit_rate"),
+        F.sum("candidate_price").alias("hit_revenue"))
+
+
 def model_replay(spark: SparkSession, base: str, rounds: int = 3) -> DataFrame:
     """Rounds of model recommendations per test snapshot, rescoring after each accept."""
     mk = Marketplace(spark, base)

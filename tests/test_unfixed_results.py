@@ -122,3 +122,16 @@ def test_strategic_analysis_has_every_section(spark, base):
     sections = {r["section"] for r in ranker.strategic_analysis(spark, base)
                 .select("section").distinct().collect()}
     assert sections == {"segment", "cold_start", "replay", "scoring", "candidates_per_snapshot"}
+
+
+def test_category_hits_add_up_to_snapshot_hits(spark, base):
+    cats = ranker.category_acceptance(spark, base)
+    by_ranker = {r["ranker"]: r["n"] for r in
+                 cats.groupBy("ranker").agg(F.sum("n_hits").alias("n")).collect()}
+    pop = evaluation.popularity_snapshot_metrics(spark, base).agg(F.sum("n_hits")).first()[0]
+    mk = Marketplace(spark, base)
+    from cartwise.operators import metrics as M
+    model = M.snapshot_metrics(ranker.scored_test_rows(mk), "pred_prob").agg(
+        F.sum("n_hits")).first()[0]
+    assert by_ranker == {"popularity": pop, "model": model}
+    assert all(0 <= r["hit_rate"] <= 1 for r in cats.collect())
