@@ -17,6 +17,7 @@ from cartwise.operators import replay as R
 from cartwise.operators import segments as G
 from cartwise.operators import splits as S
 from cartwise.operators import training as T
+from cartwise.operators.joins import dimension_join
 from cartwise.operators.ranking import recommend_top_k
 from cartwise.plans.carts import TRAINING_CTE
 from cartwise.plans.context import Marketplace
@@ -187,6 +188,32 @@ SELECT snapshot_id, candidate_item_id FROM training
 WHERE snapshot_id IN (SELECT snapshot_id FROM chosen)
 """
 
+ORDER_POPULARITY_EVALUATION_SQL = "WITH " + _SPLIT_CTE + """,
+oc AS (SELECT bl.item_id, count(*) AS n FROM bl JOIN fo USING (order_id)
+       WHERE fo.order_timestamp < (SELECT cutoff FROM cut) GROUP BY bl.item_id),
+t2 AS (SELECT test.*, coalesce(oc.n, 0) AS op FROM test
+       LEFT JOIN oc ON oc.item_id = test.candidate_item_id),
+r2 AS (SELECT *, row_number() OVER (PARTITION BY snapshot_id
+                                    ORDER BY op DESC, candidate_item_id) AS rank FROM t2),
+m0 AS (
+  SELECT snapshot_id, count(*) FILTER (WHERE label = 1 AND rank <= 10) AS n_hits,
+         sum(label) AS npos,
+         coalesce(sum(candidate_price) FILTER (WHERE label = 1 AND rank <= 10), 0) AS hit_revenue,
+         min(cart_value) AS cart_value, min(cart_item_count) AS cart_item_count
+  FROM r2 GROUP BY snapshot_id),
+both_ AS (
+  SELECT 'catalogue_popularity' AS ranker, precision_at_k, recall_at_k, any_hit, hit_revenue,
+         n_hits, cart_value, cart_item_count FROM pm
+  UNION ALL
+  SELECT 'order_popularity', n_hits / 10.0, CASE WHEN npos > 0 THEN n_hits / npos ELSE 0.0 END,
+         CAST(n_hits > 0 AS INTEGER), CAST(hit_revenue AS DOUBLE), n_hits, cart_value,
+         cart_item_count FROM m0)
+SELECT ranker, avg(precision_at_k) AS precision_at_10, avg(recall_at_k) AS recall_at_10,
+       avg(any_hit) AS acceptance_rate, avg(cart_value + hit_revenue) AS avg_order_value,
+       avg(cart_item_count + n_hits) AS avg_items, count(*) AS n_snapshots
+FROM both_ GROUP BY ranker
+"""
+
 _PREVIEW_CTE = """
 po AS (SELECT DISTINCT order_id, user_id, order_timestamp FROM food_orders
        WHERE order_timestamp IS NOT NULL),
@@ -344,6 +371,31 @@ def replay_snapshot_sample(spark: SparkSession, base: str,
         "snapshot_id", "candidate_item_id")
 
 
+def order_popularity_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue popularity against popularity measured from train-period orders.
+
+    The order-based score of an item is its number of basket lines in orders
+    placed before the split cutoff, so no test-period purchase leaks into it.
+    Returns the business metrics of both rankings over the test snapshots.
+    """
+    mk = Marketplace(spark, base)
+    before = ~S.is_test(mk.cutoff)
+    train_orders = mk.timed_orders.where(before).select("order_id")
+    counts = (mk.basket_lines.join(train_orders, "order_id", "left_semi")
+              .groupBy("item_id").agg(F.count(F.lit(1)).alias("_op"))
+              .withColumnRenamed("item_id", "candidate_item_id"))
+    rows = dimension_join(mk.test_rows, counts, "candidate_item_id", "left",
+                          salt_cols=["snapshot_id"]).withColumn(
+        "_op", F.coalesce(F.col("_op"), F.lit(0)))
+    out = None
+    for name, frame, score in (("catalogue_popularity", mk.test_rows, POPULARITY),
+                               ("order_popularity", rows, "_op")):
+        m = M.business_metrics(M.snapshot_metrics(frame, score)).select(
+            F.lit(name).alias("ranker"), "*")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
 def cold_start_census(spark: SparkSession, base: str) -> DataFrame:
     """Test-period diners (order split) with fewer than three train-period orders."""
     mk = Marketplace(spark, base)

@@ -211,6 +211,22 @@ def category_acceptance(spark: SparkSession, base: str, k: int = K_TOP) -> DataF
         F.sum("candidate_price").alias("hit_revenue"))
 
 
+def restaurant_lift(spark: SparkSession, base: str, min_snapshots: int = 20) -> DataFrame:
+    """Per restaurant with at least ``min_snapshots`` test snapshots: acceptance of
+    popularity and of the model, and the model's lift, to find menus where the
+    ranker helps or hurts."""
+    mk = Marketplace(spark, base)
+    per = (model_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_m"))
+           .join(E.popularity_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_b")),
+                 "snapshot_id"))
+    where = mk.test_rows.groupBy("snapshot_id").agg(F.first("restaurant_id").alias("restaurant_id"))
+    rows = per.join(where, "snapshot_id").groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.avg("_b").alias("baseline_acceptance"), F.avg("_m").alias("model_acceptance"))
+    return (rows.where(F.col("n_snapshots") >= min_snapshots)
+            .withColumn("lift", F.col("model_acceptance") - F.col("baseline_acceptance")))
+
+
 def model_replay(spark: SparkSession, base: str, rounds: int = 3) -> DataFrame:
     """Rounds of model recommendations per test snapshot, rescoring after each accept."""
     mk = Marketplace(spark, base)

@@ -135,3 +135,15 @@ def test_category_hits_add_up_to_snapshot_hits(spark, base):
         F.sum("n_hits")).first()[0]
     assert by_ranker == {"popularity": pop, "model": model}
     assert all(0 <= r["hit_rate"] <= 1 for r in cats.collect())
+
+
+def test_restaurant_lift_weights_back_to_the_overall_figures(spark, base):
+    rows = ranker.restaurant_lift(spark, base, min_snapshots=1).collect()
+    total = sum(r["n_snapshots"] for r in rows)
+    pop = evaluation.popularity_evaluation(spark, base).first()
+    mod = ranker.model_evaluation(spark, base).first()
+    assert total == pop["n_snapshots"]
+    assert sum(r["baseline_acceptance"] * r["n_snapshots"] for r in rows) / total == \
+        pytest.approx(pop["acceptance_rate"])
+    assert sum(r["model_acceptance"] * r["n_snapshots"] for r in rows) / total == \
+        pytest.approx(mod["acceptance_rate"])
