@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.timefn import hour_of_day, weekday_monday0
 from cartwise.operators import baskets as B
 from cartwise.operators import candidates as C
 from cartwise.operators import training as T
@@ -257,9 +258,10 @@ def snapshot_cart_features(spark: SparkSession, base: str) -> DataFrame:
 
 def order_time_features(spark: SparkSession, base: str) -> DataFrame:
     """Hour of day and weekday (Monday 0) of every timed order."""
-    mk = Marketplace(spark, base)
-    return B.order_context(mk.food_orders, mk.diners).select(
-        "order_id", "order_timestamp", "hour_of_day", "weekday")
+    orders = Marketplace(spark, base).timed_orders
+    return orders.select("order_id", "order_timestamp",
+                         hour_of_day("order_timestamp").alias("hour_of_day"),
+                         weekday_monday0("order_timestamp").alias("weekday"))
 
 
 def order_user_preferences(spark: SparkSession, base: str) -> DataFrame:
