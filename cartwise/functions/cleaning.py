@@ -56,3 +56,13 @@ def category_priority(col: Column | str, order=CATEGORIES) -> Column:
         expr = (F.when(c == name, F.lit(i)) if expr is None
                 else expr.when(c == name, F.lit(i)))
     return expr
+
+
+def preference_match(preference: Column | str, item_flag: Column | str) -> Column:
+    """1 when an item suits a diner: a mixed diner, or a veg (non-veg) diner with a
+    veg (non-veg) item; 0 otherwise, including an item without a known flag."""
+    pref = F.col(preference) if isinstance(preference, str) else preference
+    item = F.col(item_flag) if isinstance(item_flag, str) else item_flag
+    match = ((pref == "mixed") | ((pref == "veg") & (item == "veg"))
+             | ((pref == "non-veg") & (item == "non-veg")))
+    return F.coalesce(match, F.lit(False)).cast("int")

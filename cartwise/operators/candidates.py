@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.cleaning import category_or_empty, known_veg_flag
+from cartwise.functions.cleaning import category_or_empty, known_veg_flag, preference_match
 from cartwise.functions.draws import keyed_uniform, weighted_sample_key
 from cartwise.operators.joins import dimension_join
 
@@ -45,13 +45,9 @@ def candidate_pool(snapshots: DataFrame, menu_items: DataFrame) -> DataFrame:
 
 def label_candidates(pool: DataFrame) -> DataFrame:
     """Add ``label`` (bought in the final order) and ``matches_user_veg_pref``."""
-    pref = F.col("veg_preference")
-    match = ((pref == "mixed")
-             | ((pref == "veg") & (F.col("_item_veg") == "veg"))
-             | ((pref == "non-veg") & (F.col("_item_veg") == "non-veg")))
     return pool.withColumns({
         "label": F.array_contains("final_item_ids", F.col("candidate_item_id")).cast("int"),
-        "matches_user_veg_pref": F.coalesce(match, F.lit(False)).cast("int"),
+        "matches_user_veg_pref": preference_match("veg_preference", "_item_veg"),
     })
 
 

@@ -227,11 +227,20 @@ def restaurant_lift(spark: SparkSession, base: str, min_snapshots: int = 20) ->
             .withColumn("lift", F.col("model_acceptance") - F.col("baseline_acceptance")))
 
 
-def model_replay(spark: SparkSession, base: str, rounds: int = 3) -> DataFrame:
-    """Rounds of model recommendations per test snapshot, rescoring after each accept."""
+def model_replay(spark: SparkSession, base: str, rounds: int = 3,
+                 n_snapshots: int | None = None) -> DataFrame:
+    """Rounds of model recommendations per test snapshot, rescoring after each accept.
+
+    ``n_snapshots`` replays only that many test snapshots, drawn as in
+    ``replay_snapshot_sample``; by default every test snapshot is replayed.
+    """
     mk = Marketplace(spark, base)
     _, model = restored_model(mk)
-    return R.sequential_replay(mk.test_rows, scorer(model), K_TOP, rounds, score_col=SCORE)
+    rows = mk.test_rows
+    if n_snapshots is not None:
+        chosen = E.replay_snapshot_sample(spark, base, n_snapshots)
+        rows = rows.join(chosen, ["snapshot_id", "candidate_item_id"], "left_semi")
+    return R.sequential_replay(rows, scorer(model), K_TOP, rounds, score_col=SCORE)
 
 
 def model_replay_summary(spark: SparkSession, base: str) -> DataFrame:
