@@ -26,7 +26,10 @@ def snapshot_metrics(rows: DataFrame, score_col: str, k: int = 10) -> DataFrame:
     agg = ranked.groupBy("snapshot_id").agg(
         F.count(F.when(hit, 1)).alias("n_hits"),
         F.sum("label").alias("_n_pos"),
-        F.coalesce(F.sum(F.when(hit, F.col("candidate_price"))), F.lit(0.0)).alias("hit_revenue"),
+        # Prices have two decimals; summing them as decimals makes the revenue
+        # exact whatever the order of the rows.
+        F.coalesce(F.sum(F.when(hit, F.col("candidate_price").cast("decimal(18,2)"))),
+                   F.lit(0).cast("decimal(18,2)")).alias("hit_revenue"),
         F.first("cart_value").alias("cart_value"),
         F.first("cart_item_count").alias("cart_item_count"))
     return agg.select(

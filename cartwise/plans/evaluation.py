@@ -52,7 +52,8 @@ prank AS (
 pm0 AS (
   SELECT snapshot_id, count(*) FILTER (WHERE label = 1 AND rank <= 10) AS n_hits,
          sum(label) AS npos,
-         coalesce(sum(candidate_price) FILTER (WHERE label = 1 AND rank <= 10), 0) AS hit_revenue,
+         coalesce(sum(CAST(candidate_price AS DECIMAL(18, 2)))
+                  FILTER (WHERE label = 1 AND rank <= 10), 0) AS hit_revenue,
          min(cart_value) AS cart_value, min(cart_item_count) AS cart_item_count
   FROM prank GROUP BY snapshot_id),
 pm AS (
@@ -198,7 +199,8 @@ r2 AS (SELECT *, row_number() OVER (PARTITION BY snapshot_id
 m0 AS (
   SELECT snapshot_id, count(*) FILTER (WHERE label = 1 AND rank <= 10) AS n_hits,
          sum(label) AS npos,
-         coalesce(sum(candidate_price) FILTER (WHERE label = 1 AND rank <= 10), 0) AS hit_revenue,
+         coalesce(sum(CAST(candidate_price AS DECIMAL(18, 2)))
+                  FILTER (WHERE label = 1 AND rank <= 10), 0) AS hit_revenue,
          min(cart_value) AS cart_value, min(cart_item_count) AS cart_item_count
   FROM r2 GROUP BY snapshot_id),
 both_ AS (
