@@ -94,3 +94,43 @@ def sample_audit(ranked: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
         "positives_in_pool", "positives_added",
         (F.least(F.col("pool_size"), F.lit(n)) + F.col("positives_added")).cast("long")
         .alias("n_rows"))
+
+
+def pool_sizes(snapshots: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """snapshot_id, pool_size: the restaurant's menu size minus the cart items on it.
+
+    Counts the candidate pool without building it: menu sizes are one row
+    per restaurant, and a cart holds at most a couple of items.  Snapshots
+    with an empty pool are left out.
+    """
+    sizes = menu_items.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("_menu"))
+    with_size = dimension_join(snapshots.select("snapshot_id", "restaurant_id", "cart_item_ids"),
+                               sizes, "restaurant_id", "inner", salt_cols=["snapshot_id"])
+    carts = with_size.select("snapshot_id", "restaurant_id",
+                             F.explode(F.array_distinct("cart_item_ids")).alias("item_id"))
+    owners = menu_items.select("item_id", F.col("restaurant_id").alias("_owner"))
+    on_menu = (dimension_join(carts, owners, "item_id", "inner", salt_cols=["snapshot_id"])
+               .where(F.col("_owner") == F.col("restaurant_id"))
+               .groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_in_cart")))
+    return (with_size.join(on_menu, "snapshot_id", "left")
+            .select("snapshot_id",
+                    (F.col("_menu") - F.coalesce(F.col("_in_cart"), F.lit(0))).alias("pool_size"))
+            .where(F.col("pool_size") > 0))
+
+
+def audit_from_rows(rows: DataFrame, sizes: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
+    """:func:`sample_audit` from a built training table and the pool sizes.
+
+    A snapshot keeps min(n, pool) sampled rows plus the positives drawn
+    later, so the positives forced in are its rows beyond the sample.
+    """
+    per = rows.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("positives_in_pool"))
+    joined = sizes.join(per, "snapshot_id", "inner")
+    n_sampled = F.least(F.col("pool_size"), F.lit(n)).cast("long")
+    return joined.select(
+        "snapshot_id", F.col("pool_size").cast("long").alias("pool_size"),
+        n_sampled.alias("n_sampled"), "positives_in_pool",
+        (F.col("n_rows") - n_sampled).cast("long").alias("positives_added"),
+        F.col("n_rows").cast("long").alias("n_rows"))

@@ -300,8 +300,15 @@ def weighted_candidate_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def candidate_sample_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Per snapshot: pool size, sample size, positives in the pool and those forced in."""
-    return C.sample_audit(Marketplace(spark, base).ranked_pool)
+    """Per snapshot: pool size, sample size, positives in the pool and those forced in.
+
+    Read from the stored training table and counted pool sizes, so the full
+    candidate pool is not built again.  Every positive of a pool is in the
+    table (positives are forced in), and a snapshot's rows beyond its sample
+    are exactly the positives forced in.
+    """
+    mk = Marketplace(spark, base)
+    return C.audit_from_rows(mk.training, C.pool_sizes(mk.snapshots, mk.menu_items))
 
 
 def build_training_table(spark: SparkSession, base: str) -> DataFrame:

@@ -152,3 +152,11 @@ def test_csv_round_trip(spark, base, tmp_path):
     write_table(orders, str(tmp_path / "orders"), fmt="csv")
     back = read_latest(spark, str(tmp_path / "orders"), "food_orders", fmt="csv")
     assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+
+
+def test_audit_from_the_table_equals_audit_from_the_full_pool(spark, base):
+    from cartwise.operators import candidates as C
+    mk = Marketplace(spark, base)
+    direct = C.sample_audit(mk.ranked_pool)
+    counted = carts.candidate_sample_audit(spark, base).select(*direct.columns)
+    assert direct.exceptAll(counted).count() == 0 and counted.exceptAll(direct).count() == 0
