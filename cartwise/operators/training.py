@@ -71,3 +71,14 @@ def label_balance(rows: DataFrame) -> DataFrame:
         "n_rows", "n_positive",
         (F.col("n_rows") - F.col("n_positive")).alias("n_negative"),
         F.try_divide(F.col("n_positive"), F.col("n_rows")).cast("double").alias("positive_rate"))
+
+
+def label_balance_from_headers(headers: DataFrame) -> DataFrame:
+    """:func:`label_balance` from snapshot headers (one row per snapshot, not per candidate)."""
+    return headers.agg(
+        F.coalesce(F.sum("n_candidates"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum("n_positives"), F.lit(0)).cast("long").alias("n_positive"),
+    ).select(
+        "n_rows", "n_positive",
+        (F.col("n_rows") - F.col("n_positive")).alias("n_negative"),
+        F.try_divide(F.col("n_positive"), F.col("n_rows")).cast("double").alias("positive_rate"))

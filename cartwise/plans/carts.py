@@ -318,7 +318,7 @@ def build_training_table(spark: SparkSession, base: str) -> DataFrame:
     """
     mk = Marketplace(spark, base)
     rows = mk.rebuild_training()
-    W.publish(T.label_balance(rows), mk.output_path("training_label_balance"))
+    W.publish(T.label_balance_from_headers(mk.headers), mk.output_path("training_label_balance"))
     return rows
 
 
@@ -345,8 +345,12 @@ def build_training_table_sampled(spark: SparkSession, base: str,
 
 
 def label_balance(spark: SparkSession, base: str) -> DataFrame:
-    """Rows, positives, negatives and the positive rate of the training table."""
-    return T.label_balance(Marketplace(spark, base).training)
+    """Rows, positives, negatives and the positive rate of the training table.
+
+    Summed from the snapshot headers written beside the table, one row per
+    snapshot rather than per candidate.
+    """
+    return T.label_balance_from_headers(Marketplace(spark, base).headers)
 
 
 def popularity_top10(spark: SparkSession, base: str, n: int = 10) -> DataFrame:

@@ -407,8 +407,8 @@ def cold_start_census(spark: SparkSession, base: str) -> DataFrame:
 def training_data_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row: training-table size and balance, order split preview and cold-start census."""
     mk = Marketplace(spark, base)
-    balance = T.label_balance(mk.training).withColumn(
-        "n_snapshots", F.lit(mk.training.select("snapshot_id").distinct().count()))
+    balance = T.label_balance_from_headers(mk.headers).withColumn(
+        "n_snapshots", F.lit(mk.headers.count()))
     preview = mk.order_split.agg(
         F.first("split_date").alias("split_date"),
         F.count(F.when(F.col("split") == "train", 1)).alias("train_orders"),
