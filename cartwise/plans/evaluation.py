@@ -355,7 +355,7 @@ def popularity_replay(spark: SparkSession, base: str) -> DataFrame:
     """Three rounds of popularity recommendations per test snapshot, with running accepts."""
     rows = Marketplace(spark, base).test_rows.select(
         "snapshot_id", "candidate_item_id", "label", "cart_item_count", POPULARITY)
-    return R.sequential_replay(rows, lambda df: df, K_TOP, 3, score_col=POPULARITY)
+    return R.static_replay(rows, POPULARITY, K_TOP, 3)
 
 
 def popularity_replay_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -160,3 +160,12 @@ def test_audit_from_the_table_equals_audit_from_the_full_pool(spark, base):
     direct = C.sample_audit(mk.ranked_pool)
     counted = carts.candidate_sample_audit(spark, base).select(*direct.columns)
     assert direct.exceptAll(counted).count() == 0 and counted.exceptAll(direct).count() == 0
+
+
+def test_static_replay_equals_the_round_by_round_replay(spark, base):
+    mk = Marketplace(spark, base)
+    rows = mk.test_rows.select("snapshot_id", "candidate_item_id", "label", "cart_item_count",
+                               "candidate_popularity")
+    loop = R.sequential_replay(rows, lambda df: df, 10, 3, score_col="candidate_popularity")
+    closed = R.static_replay(rows, "candidate_popularity", 10, 3)
+    assert loop.exceptAll(closed).count() == 0 and closed.exceptAll(loop).count() == 0
