@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.operators.splits import is_test
 from cartwise.sources.schemas import FEATURE_COLUMNS
 from cartwise.sources.workspace import latest_version, new_version_name
 
@@ -39,15 +40,19 @@ def category_codes(train_rows: DataFrame) -> DataFrame:
                                  "category STRING, code INT")
 
 
-def feature_rows(rows: DataFrame, codes: DataFrame, split: DataFrame) -> DataFrame:
-    """Keys, split side, the ten features in stored order (category coded) and the label."""
+def feature_rows(rows: DataFrame, codes: DataFrame, cutoff) -> DataFrame:
+    """Keys, split side, the ten features in stored order (category coded) and the label.
+
+    A row's side follows from its order's timestamp and the split ``cutoff``,
+    so no join with the split table is needed.
+    """
     # The codes table has one row per category, a handful at most.
     lookup = codes.select(F.col("category").alias("candidate_category"),
                           F.col("code").alias(CODE_COLUMN))
     coded = rows.join(F.broadcast(lookup), "candidate_category", "left")
-    sides = split.select("snapshot_id", "split")
-    return coded.join(sides, "snapshot_id", "inner").select(
-        "snapshot_id", "candidate_item_id", "split",
+    side = F.when(is_test(cutoff), F.lit("test")).otherwise(F.lit("train"))
+    return coded.select(
+        "snapshot_id", "candidate_item_id", side.alias("split"),
         *[F.col(c).cast("int").alias(c) if c == CODE_COLUMN else F.col(c) for c in CODED_FEATURES],
         "label")
 

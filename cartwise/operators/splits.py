@@ -112,3 +112,16 @@ def split_summary(split: DataFrame, rows: DataFrame) -> DataFrame:
         "split", "cutoff", "n_rows", "n_snapshots",
         share_of_total("n_rows").alias("row_share"),
         share_of_total("n_snapshots").alias("snapshot_share"))
+
+
+def split_summary_from_headers(headers: DataFrame, cutoff) -> DataFrame:
+    """:func:`split_summary` from snapshot headers (one row per snapshot, with its
+    candidate count), labelled by the cutoff without a join."""
+    side = F.when(is_test(cutoff), F.lit("test")).otherwise(F.lit("train"))
+    sides = headers.groupBy(side.alias("split")).agg(
+        F.sum("n_candidates").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_snapshots"))
+    return sides.select(
+        "split", F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"), "n_rows", "n_snapshots",
+        share_of_total("n_rows").alias("row_share"),
+        share_of_total("n_snapshots").alias("snapshot_share"))

@@ -282,7 +282,7 @@ def order_split_preview(spark: SparkSession, base: str) -> DataFrame:
 def split_summary(spark: SparkSession, base: str) -> DataFrame:
     """Cutoff, rows, snapshots and shares on each side of the snapshot split."""
     mk = Marketplace(spark, base)
-    return S.split_summary(mk.split, mk.training)
+    return S.split_summary_from_headers(mk.headers, mk.cutoff)
 
 
 def popularity_recommendations(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:

@@ -112,7 +112,7 @@ def category_codes(spark: SparkSession, base: str) -> DataFrame:
 def feature_rows(spark: SparkSession, base: str) -> DataFrame:
     """Keys, split side, the ten features in stored order (category coded) and the label."""
     mk = Marketplace(spark, base)
-    return ML.feature_rows(mk.training, ML.category_codes(mk.train_rows), mk.split)
+    return ML.feature_rows(mk.training, ML.category_codes(mk.train_rows), mk.cutoff)
 
 
 def train_ranker(spark: SparkSession, base: str) -> DataFrame:
