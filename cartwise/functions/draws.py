@@ -22,10 +22,19 @@ def draw_key(seed: int, salt: str, *keys: Column | str) -> Column:
     return F.concat_ws("|", F.lit(str(seed)), F.lit(salt), *cols)
 
 
+def keyed_hash(seed: int, salt: str, *keys: Column | str) -> Column:
+    """The draw's 32-bit integer ``h``; ``u`` grows with it."""
+    return F.conv(F.substring(F.md5(draw_key(seed, salt, *keys)), 1, 8), 16, 10).cast("long")
+
+
+def uniform_of(h: Column) -> Column:
+    """``u = (h + 0.5) / 2^32`` for a draw's integer ``h``."""
+    return (h.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_32)
+
+
 def keyed_uniform(seed: int, salt: str, *keys: Column | str) -> Column:
     """A uniform draw in (0, 1) determined by ``seed``, ``salt`` and the keys."""
-    h = F.conv(F.substring(F.md5(draw_key(seed, salt, *keys)), 1, 8), 16, 10)
-    return (h.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_32)
+    return uniform_of(keyed_hash(seed, salt, *keys))
 
 
 def weighted_sample_key(u: Column, weight: Column) -> Column:

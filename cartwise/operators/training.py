@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.draws import keyed_uniform
+from cartwise.functions.draws import keyed_hash, uniform_of
+from cartwise.operators.joins import is_small
+from cartwise.operators.quantiles import kth_smallest
 from cartwise.operators import baskets as B
 from cartwise.operators import candidates as C
 from cartwise.sources.schemas import TRAINING_COLUMNS
@@ -43,6 +45,9 @@ def build_training_table(food_orders: DataFrame, order_lines: DataFrame,
     """
     if order_ids is not None:
         keys = order_ids.select("order_id")
+        # A sample's size is bounded by its n; larger key sets are shuffled.
+        if is_small(keys):
+            keys = F.broadcast(keys)
         food_orders = food_orders.join(keys, "order_id", "left_semi")
         order_lines = order_lines.join(keys, "order_id", "left_semi")
     snaps = snapshot_table(food_orders, order_lines, menu_items, diners)
@@ -54,12 +59,27 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int = C.SEED,
                 salt: str = "order") -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement, with their draw ``u``.
 
-    Every row gets the keyed draw ``u``; the rows with the n smallest draws
-    (ties by key) are kept.  Spark keeps the n best rows per partition and
-    merges those, so the cost is one pass plus n rows per partition.
+    Every row gets the keyed draw; the rows with the n smallest draws (ties
+    by key) are kept.  The n-th smallest draw is found by histogram passes
+    over the draws' integers (counts only reach the driver), then one
+    filter keeps the rows below it; only rows tied with it, a handful, are
+    ordered.  No task ever merges per-partition samples.
     """
-    drawn = df.withColumn("u", keyed_uniform(seed, salt, key))
-    return drawn.orderBy(F.col("u").asc(), F.col(key).asc()).limit(n)
+    drawn = df.withColumn("_h", keyed_hash(seed, salt, key)).persist()
+    try:
+        total = drawn.count()
+        if total <= n:
+            chosen = drawn
+        else:
+            cut = kth_smallest(drawn, F.col("_h"), n - 1)
+            below = drawn.where(F.col("_h") < F.lit(cut))
+            short = n - below.count()
+            ties = drawn.where(F.col("_h") == F.lit(cut)).orderBy(key).limit(short)
+            chosen = below.unionByName(ties)
+        out = chosen.withColumn("u", uniform_of(F.col("_h"))).drop("_h")
+        return out.checkpoint()
+    finally:
+        drawn.unpersist()
 
 
 def label_balance(rows: DataFrame) -> DataFrame:

@@ -369,7 +369,8 @@ def replay_snapshot_sample(spark: SparkSession, base: str,
     mk = Marketplace(spark, base)
     test = mk.split.where(F.col("split") == "test").select("snapshot_id")
     chosen = T.sample_rows(test, "snapshot_id", n, salt="replay").select("snapshot_id")
-    return mk.training.join(chosen, "snapshot_id", "left_semi").select(
+    # At most n snapshot ids, n a small parameter: a bounded broadcast.
+    return mk.training.join(F.broadcast(chosen), "snapshot_id", "left_semi").select(
         "snapshot_id", "candidate_item_id")
 
 
