@@ -49,11 +49,6 @@ def kth_smallest(df: DataFrame, value: Column, k: int, buckets: int = BUCKETS,
     return lo
 
 
-def count_below(df: DataFrame, value: Column, bound: int) -> int:
-    """Number of rows whose long ``value`` is below ``bound``."""
-    return df.where(value.cast("long") < F.lit(bound)).count()
-
-
 def exact_quantile(df: DataFrame, col: str, q: float, scale: int = 100) -> float | None:
     """Linear-interpolation quantile at position ``q * (n - 1)`` of a decimal column.
 

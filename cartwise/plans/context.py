@@ -15,10 +15,8 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.operators import baskets as B
-from cartwise.operators import candidates as C
 from cartwise.operators import splits as S
 from cartwise.operators import training as T
 from cartwise.sources import workspace as W
@@ -191,9 +189,3 @@ class Marketplace:
     def order_split(self) -> DataFrame:
         return S.positional_split(self.timed_orders.select("order_id", "order_timestamp"))
 
-
-def market(spark: SparkSession, base: str) -> Marketplace:
-    return Marketplace(spark, base)
-
-
-__all__ = ["Marketplace", "market", "C"]
