@@ -46,7 +46,8 @@ def feature_rows(rows: DataFrame, codes: DataFrame, cutoff) -> DataFrame:
     A row's side follows from its order's timestamp and the split ``cutoff``,
     so no join with the split table is needed.
     """
-    # The codes table has one row per category, a handful at most.
+    # The codes table has one row per cleaned category: at most the four
+    # known categories and the empty string, so broadcasting it is bounded.
     lookup = codes.select(F.col("category").alias("candidate_category"),
                           F.col("code").alias(CODE_COLUMN))
     coded = rows.join(F.broadcast(lookup), "candidate_category", "left")

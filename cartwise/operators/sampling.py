@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.cleaning import clean_text
 from cartwise.functions.draws import keyed_uniform, weighted_sample_key
+from cartwise.operators.joins import dimension_join
 
 SEED = 42
 # Weight of each price tier (low, mid, high) by budget segment.
@@ -155,7 +156,7 @@ def assign_by_affinity(diners: DataFrame, restaurants: DataFrame, seed: int = SE
     cities = rest.select(F.col("_city").alias("_dc")).distinct().withColumn("_has", F.lit(True))
     d = diners.select("user_id", clean_text("city").alias("_dc"),
                       clean_segment("budget_segment").alias("_seg"))
-    d = d.join(F.broadcast(cities), "_dc", "left").select(
+    d = dimension_join(d, cities, "_dc", "left", salt_cols=["user_id"]).select(
         "user_id", "_seg",
         F.when(F.col("_has"), F.col("_dc")).otherwise(all_city).alias("_pool"),
         keyed_uniform(seed, "assign", "user_id").alias("u"))
@@ -168,7 +169,6 @@ def addon_rate_sample(orders: DataFrame, diners: DataFrame, seed: int = SEED,
                       rates: dict = ADDON_RATES, multipliers: dict = BUDGET_MULTIPLIERS,
                       cap: float = RATE_CAP) -> DataFrame:
     """Kept (order, add-on category) pairs, each kept with probability min(rate * mult, cap)."""
-    from cartwise.operators.joins import dimension_join
     seg = clean_text("budget_segment")
     mult = None
     for s, m in multipliers.items():
