@@ -82,6 +82,16 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int = C.SEED,
         drawn.unpersist()
 
 
+def sample_groups(rows: DataFrame, key: str, n: int, seed: int = C.SEED,
+                  salt: str = "group") -> DataFrame:
+    """All rows of ``min(n, groups)`` groups of ``key``, chosen as by :func:`sample_rows`.
+
+    At most n keys are chosen, n a small parameter, so they are broadcast.
+    """
+    chosen = sample_rows(rows.select(key).distinct(), key, n, seed, salt).select(key)
+    return rows.join(F.broadcast(chosen), key, "left_semi")
+
+
 def label_balance(rows: DataFrame) -> DataFrame:
     """Rows, positives, negatives and the positive rate of a training table."""
     return rows.agg(

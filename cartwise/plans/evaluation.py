@@ -367,11 +367,8 @@ def replay_snapshot_sample(spark: SparkSession, base: str,
                            n: int = REPLAY_SAMPLE_SIZE) -> DataFrame:
     """A repeatable sample of n test snapshots, with all their training rows."""
     mk = Marketplace(spark, base)
-    test = mk.split.where(F.col("split") == "test").select("snapshot_id")
-    chosen = T.sample_rows(test, "snapshot_id", n, salt="replay").select("snapshot_id")
-    # At most n snapshot ids, n a small parameter: a bounded broadcast.
-    return mk.training.join(F.broadcast(chosen), "snapshot_id", "left_semi").select(
-        "snapshot_id", "candidate_item_id")
+    rows = mk.test_rows.select("snapshot_id", "candidate_item_id")
+    return T.sample_groups(rows, "snapshot_id", n, salt="replay")
 
 
 def order_popularity_evaluation(spark: SparkSession, base: str) -> DataFrame:
