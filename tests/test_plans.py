@@ -29,3 +29,21 @@ def test_scans_read_only_needed_columns(spark):
     df = profiles.hourly_demand(spark, data_dir("sf0.001"))
     plan = plan_of(df)
     assert "ReadSchema: struct<order_id:bigint,order_timestamp:timestamp_ntz>" in plan
+
+
+def test_training_table_shuffles_lines_and_orders_once(spark):
+    """Dedupe, sequencing, cart gathering and candidate sampling share one order partitioning."""
+    from cartwise.plans.context import Marketplace
+    from cartwise.operators import training as T
+    mk = Marketplace(spark, data_dir("sf0.001"))
+    df = T.build_training_table(mk.food_orders, mk.order_lines, mk.menu_items, mk.diners)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    shuffles = plan.count("Exchange hashpartitioning")
+    assert shuffles == 2, plan
+
+
+def test_test_rows_are_a_pushed_filter(spark):
+    from cartwise.plans.context import Marketplace
+    mk = Marketplace(spark, data_dir("sf0.001"))
+    plan = mk.test_rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "GreaterThanOrEqual(order_timestamp" in plan
