@@ -39,7 +39,7 @@ def candidate_pool(snapshots: DataFrame, menu_items: DataFrame) -> DataFrame:
     several tasks by :func:`dimension_join` when the menu is too big to broadcast.
     """
     joined = dimension_join(snapshots, candidate_menu(menu_items), "restaurant_id", "inner",
-                            salt_cols=["snapshot_id"])
+                            salt_cols=["snapshot_id"], keep_salt=True)
     return joined.where(~F.array_contains("cart_item_ids", F.col("candidate_item_id")))
 
 
@@ -57,16 +57,21 @@ def sample_rank(pool: DataFrame, seed: int = SEED, salt: str = "cand",
 
     Positive weights first by ``-ln(u) / w``; zero weights after them by ``u``.
     The window is partitioned by (order_id, snapshot_id): a snapshot lies in one
-    order, and the pool is already partitioned by order, so no shuffle is added.
+    order, and a pool joined to a broadcast menu is already partitioned by
+    order, so no shuffle is added.  A pool joined to a large menu by a salted
+    shuffle carries ``_salt`` and is partitioned by (restaurant_id, _salt);
+    the window then includes both, which that partitioning satisfies.
     """
     u = keyed_uniform(seed, salt, "snapshot_id", "candidate_item_id")
     part = ["order_id", "snapshot_id"] if "order_id" in pool.columns else ["snapshot_id"]
+    if "_salt" in pool.columns:
+        part = ["restaurant_id", "_salt"] + part
     w = Window.partitionBy(*part).orderBy(
         F.col("_key").asc_nulls_last(), F.col("_u").asc(), F.col("candidate_item_id").asc())
     return (pool.withColumn("_u", u)
             .withColumn("_key", weighted_sample_key(F.col("_u"), F.col(weight)))
             .withColumn("sample_rank", F.row_number().over(w))
-            .drop("_u", "_key"))
+            .drop("_u", "_key", "_salt"))
 
 
 def inject_positives(ranked: DataFrame, n: int = N_CANDIDATES) -> DataFrame:

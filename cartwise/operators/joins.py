@@ -31,7 +31,8 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
 def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
                    how: str = "inner", max_broadcast_rows: int | None = None,
                    rows_per_task: int | None = None,
-                   salt_cols: list[str] | None = None) -> DataFrame:
+                   salt_cols: list[str] | None = None,
+                   keep_salt: bool = False) -> DataFrame:
     """Join a large fact table to a dimension keyed by ``keys``.
 
     ``how`` is ``inner`` or ``left`` (fact rows are never multiplied or lost
@@ -45,6 +46,10 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
     counts = fact.groupBy(*keys).count()
     hot = (counts.where(F.col("count") > rows_per_task)
            .select(*keys, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_n_salt")))
+    # With keep_salt the result carries ``_salt`` and stays partitioned by
+    # (keys, _salt), so a later per-group step can run without another
+    # shuffle by partitioning on the salt too (a group never spans salts
+    # when ``salt_cols`` determine the group).
     spread = salt_cols or fact.columns
     fact_s = (fact.join(F.broadcast(hot), keys, "left")
               .withColumn("_salt", F.when(F.col("_n_salt").isNull(), F.lit(0).cast("long"))
@@ -54,4 +59,5 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
              .withColumn("_salt", F.explode(F.sequence(
                  F.lit(0).cast("long"), F.coalesce(F.col("_n_salt"), F.lit(1)).cast("long") - 1)))
              .drop("_n_salt"))
-    return fact_s.join(dim_s, keys + ["_salt"], how).drop("_salt")
+    joined = fact_s.join(dim_s, keys + ["_salt"], how)
+    return joined if keep_salt else joined.drop("_salt")
