@@ -74,7 +74,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     text has one.  Repeated rows return a row each, with the same values.
     """
     rows, groups = text_groups(docs)
-    return rows.join(groups, "digest").select(
+    # Written first, the groups join as they are read, and Spark can split a hot digest's rows.
+    return rows.join(settled(groups), "digest").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
