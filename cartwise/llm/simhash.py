@@ -79,6 +79,9 @@ def near_links(prints: DataFrame, max_bits: int = 4, crowd: int = CROWD) -> Data
     """Links (a, b) that connect all distinct fingerprints ``fp`` within ``max_bits`` bits."""
     if max_bits % 4:
         raise ValueError("max_bits must be a multiple of 4: the radius is halved twice")
+    # A row grows to 66 here, so few bytes make many: keep them from being packed into few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(tasks)
     masks = F.lit(ball(32, max_bits // 4))
     low, high = (_half(F.col("fp"), h) for h in (False, True))
     keyed = prints.select("fp", F.explode(F.concat(
