@@ -48,29 +48,20 @@ def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-class Codec:
-    """Encodes texts to ids and back; ids are little-endian unsigned 32-bit integers."""
+def encoder(vocabulary: list[bytes]) -> PieceEncoder:
+    """Encodes texts to ids, as little-endian unsigned 32-bit integers."""
+    from sentencepiece import SentencePieceProcessor
 
-    def __init__(self, vocabulary: list[bytes]):
-        from sentencepiece import SentencePieceProcessor
-
-        self.vocabulary, letters = vocabulary, byte_characters()
-        model = SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
-
-        def encode_pieces(pieces: list[str]) -> list[list[int]]:
-            return model.encode([p.encode().decode("latin-1").translate(letters) for p in pieces], num_threads=1)
-
-        self.encode = PieceEncoder(encode_pieces).encode
-
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, array("I", ids)))
+    model, letters = SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary)), byte_characters()
+    return PieceEncoder(lambda pieces: model.encode(
+        [p.encode().decode("latin-1").translate(letters) for p in pieces], num_threads=1))
 
 
 def encoded(text: Column, vocabulary: list[bytes]) -> Column:
     """The text's token ids as little-endian unsigned 32-bit integers; empty for an empty text."""
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(vocabulary)
+        codec = encoder(vocabulary)
         for texts in batches:
             yield pd.Series(list(codec.encode(texts)), dtype=object)
 
@@ -80,9 +71,7 @@ def encoded(text: Column, vocabulary: list[bytes]) -> Column:
 def decoded(ids: Column, vocabulary: list[bytes]) -> Column:
     """The bytes that ``ids``, as made by :func:`encoded`, stand for."""
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(vocabulary)
-        for ids in batches:
-            yield ids.map(codec.decode)
+    def decode(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda own: b"".join(map(vocabulary.__getitem__, array("I", own))))
 
     return decode(ids)

@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterable, Iterator
 # How byte-level vocabularies of this family cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered at a time; the bound limits memory and changes no result.
-REMEMBERED = 1_000_000
-BATCH_CHARS = 2_000_000
+REMEMBERED = 200_000
+BATCH_CHARS = 1_000_000
 
 
 class PieceEncoder:

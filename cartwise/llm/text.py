@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.sources.workspace import shared_root
@@ -28,3 +28,12 @@ def settled(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def short_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let the session hand Python workers ``rows`` rows at a time.
+
+    Its default of 10,000 suits numbers; as many whole texts, with their tokens,
+    take hundreds of megabytes in every worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

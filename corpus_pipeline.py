@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.llm import exact_dedup, jobs, mixing, quality, simhash
-from cartwise.llm.text import word_count
+from cartwise.llm.text import short_batches, word_count
 from cartwise.sources.workspace import new_version_name, shared_root
 
 
@@ -27,6 +27,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    short_batches(spark)
     return simhash.drop_near_copies(docs, shingle=4, max_bits=4)
 
 
@@ -37,6 +38,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token count and digests of every document in the mix."""
+    short_batches(spark)
     return jobs.bpe_digests(docs)
 
 
