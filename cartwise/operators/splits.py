@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.timefn import epoch_micros, from_epoch_micros
@@ -23,20 +23,24 @@ def _check_ratio(ratio: float) -> None:
         raise ValueError(f"split ratio must lie strictly between 0 and 1, got {ratio}")
 
 
-def _ts_literal(spark, micros: int):
-    row = spark.range(1).select(from_epoch_micros(F.lit(micros)).alias("t")).first()
-    return row["t"]
+def wall_clock(micros: int | None) -> Column:
+    """A TIMESTAMP_NTZ value from microseconds since 1970, or null.
+
+    Cutoffs stay numbers on the driver: a Python datetime would be read in the
+    driver's own time zone.
+    """
+    return from_epoch_micros(F.lit(micros).cast("long"))
 
 
-def snapshot_cutoff(headers: DataFrame, ratio: float = RATIO):
-    """The timestamp at zero-based position floor(n * ratio) among snapshot timestamps."""
+def snapshot_cutoff(headers: DataFrame, ratio: float = RATIO) -> int | None:
+    """The timestamp at zero-based position floor(n * ratio) among snapshot timestamps,
+    in microseconds since 1970."""
     _check_ratio(ratio)
     n = headers.count()
     if n == 0:
         return None
     k = math.floor(n * ratio)
-    micros = kth_smallest(headers, epoch_micros("order_timestamp"), k)
-    return _ts_literal(headers.sparkSession, micros)
+    return kth_smallest(headers, epoch_micros("order_timestamp"), k)
 
 
 def temporal_split(headers: DataFrame, ratio: float = RATIO) -> DataFrame:
@@ -47,16 +51,16 @@ def temporal_split(headers: DataFrame, ratio: float = RATIO) -> DataFrame:
     return label_split(headers, snapshot_cutoff(headers, ratio))
 
 
-def is_test(cutoff) -> "F.Column":
+def is_test(cutoff: int | None) -> Column:
     """True for rows on the test side of ``cutoff`` (all rows when there is none)."""
     if cutoff is None:
         return F.lit(True)
-    return F.col("order_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")
+    return F.col("order_timestamp") >= wall_clock(cutoff)
 
 
 def label_split(headers: DataFrame, cutoff) -> DataFrame:
     """snapshot_id, order_timestamp, split and cutoff for a known cutoff."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = wall_clock(cutoff)
     return headers.select(
         "snapshot_id", "order_timestamp",
         F.when(F.col("order_timestamp") < cut, "train").otherwise("test").alias("split"),
@@ -70,7 +74,6 @@ def positional_split(orders: DataFrame, ratio: float = RATIO) -> DataFrame:
     first test order's timestamp; orders sharing it may fall on both sides.
     """
     _check_ratio(ratio)
-    spark = orders.sparkSession
     n = orders.count()
     k = math.floor(n * ratio)
     ts = epoch_micros("order_timestamp")
@@ -82,7 +85,7 @@ def positional_split(orders: DataFrame, ratio: float = RATIO) -> DataFrame:
     before = orders.where(ts < F.lit(t_star)).count()
     same = orders.where(ts == F.lit(t_star))
     id_star = kth_smallest(same, F.col("order_id"), k - before)
-    split_date = F.lit(_ts_literal(spark, t_star)).cast("timestamp_ntz")
+    split_date = wall_clock(t_star)
     is_train = (ts < F.lit(t_star)) | ((ts == F.lit(t_star)) & (F.col("order_id") < F.lit(id_star)))
     return orders.select(
         "order_id", "order_timestamp",
@@ -122,6 +125,6 @@ def split_summary_from_headers(headers: DataFrame, cutoff) -> DataFrame:
         F.sum("n_candidates").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_snapshots"))
     return sides.select(
-        "split", F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"), "n_rows", "n_snapshots",
+        "split", wall_clock(cutoff).alias("cutoff"), "n_rows", "n_snapshots",
         share_of_total("n_rows").alias("row_share"),
         share_of_total("n_snapshots").alias("snapshot_share"))
