@@ -1,8 +1,9 @@
 """Joins against dimension tables, with a checked broadcast and hot-key salting.
 
-A dimension is broadcast only after a bounded count proves it small
-(``limit(n + 1).count()`` reads at most n + 1 rows).  Otherwise the join is a
-shuffle join in which keys that carry more than ``rows_per_task`` fact rows
+A dimension is broadcast only if Spark's own estimate, from the sizes of the files
+behind it, is small; no job runs to find out.  Otherwise the join is a
+shuffle join in which rows without a key, which match nothing, are dealt over all
+tasks, and keys that carry more than ``rows_per_task`` fact rows
 (a chain restaurant with a fifth of all orders, a best-selling item) are
 split over several tasks: the fact rows of a hot key are spread over salts and
 the dimension rows of that key are copied once per salt.  The table of hot
@@ -11,25 +12,32 @@ keys has at most ``fact rows / rows_per_task`` rows, so broadcasting it is safe.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.  The joined
-# dimensions are projected to a few narrow columns first (ids, prices,
-# short labels), so this bounds a broadcast to some tens of MB.
-BROADCAST_ROWS = 1_000_000
+# Dimensions estimated at up to this many bytes are broadcast to every task.
+BROADCAST_BYTES = 64 << 20
 # A key with more fact rows than this is split over several tasks.
 ROWS_PER_TASK = 1_000_000
+# Rows without a key are dealt over this many salts.
+NULL_SALTS = 1_000
+
 
+def is_small(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """True when Spark estimates ``df`` at no more than ``max_bytes``.
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
+    Estimates of filtered or grouped tables are those of their inputs, so they
+    err on the large side.
+    """
+    max_bytes = BROADCAST_BYTES if max_bytes is None else max_bytes
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
-                   how: str = "inner", max_broadcast_rows: int | None = None,
+                   how: str = "inner", max_broadcast_bytes: int | None = None,
                    rows_per_task: int | None = None,
                    salt_cols: list[str] | None = None,
                    keep_salt: bool = False) -> DataFrame:
@@ -41,7 +49,7 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
-    if is_small(dim, max_broadcast_rows):
+    if is_small(dim, max_broadcast_bytes):
         return fact.join(F.broadcast(dim), keys, how)
     counts = fact.groupBy(*keys).count()
     hot = (counts.where(F.col("count") > rows_per_task)
@@ -51,8 +59,10 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str,
     # shuffle by partitioning on the salt too (a group never spans salts
     # when ``salt_cols`` determine the group).
     spread = salt_cols or fact.columns
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
     fact_s = (fact.join(F.broadcast(hot), keys, "left")
-              .withColumn("_salt", F.when(F.col("_n_salt").isNull(), F.lit(0).cast("long"))
+              .withColumn("_salt", F.when(no_key, F.pmod(F.xxhash64(*spread), F.lit(NULL_SALTS)))
+                          .when(F.col("_n_salt").isNull(), F.lit(0).cast("long"))
                           .otherwise(F.pmod(F.xxhash64(*spread), F.col("_n_salt").cast("long"))))
               .drop("_n_salt"))
     dim_s = (dim.join(F.broadcast(hot), keys, "left")
