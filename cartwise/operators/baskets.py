@@ -169,3 +169,21 @@ def snapshot_features(snapshots: DataFrame, context: DataFrame) -> DataFrame:
         F.col("prefix").cast("long").alias("cart_item_count"),
         "has_drink", "has_dessert", "hour_of_day", "weekday",
         "veg_preference", "cart_item_ids", "final_item_ids")
+
+
+def checkout_carts(food_orders: DataFrame, order_lines: DataFrame, menu_items: DataFrame,
+                   diners: DataFrame) -> DataFrame:
+    """Every order's whole basket as one cart, with the features of a cart snapshot.
+
+    ``snapshot_id`` is the order's id: an order has one cart at checkout.
+    """
+    lines = enrich_order_lines(order_lines.where(F.col("item_id").isNotNull()), menu_items)
+    price = F.coalesce(F.col("catalogue_price").cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    carts = lines.groupBy("order_id").agg(
+        F.collect_set("item_id").alias("cart_item_ids"),
+        F.sum(price).cast("double").alias("cart_value"),
+        F.count(F.lit(1)).alias("cart_item_count"),
+        *[F.max(F.coalesce(F.col("category") == c, F.lit(False)).cast("int")).alias(f"has_{c}")
+          for c in ("drink", "dessert")])
+    return carts.join(order_context(food_orders, diners), "order_id").withColumn(
+        "snapshot_id", F.col("order_id"))

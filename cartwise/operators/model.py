@@ -128,7 +128,7 @@ def latest_ranker(spark: SparkSession, folder: str) -> str | None:
 
 def load_ranker(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str], DataFrame]:
     """Restore a stored ranker version with its feature list and category codes."""
-    model = PipelineModel.load(os.path.join(path, "model"))
+    model = PipelineModel.read().session(spark).load(os.path.join(path, "model"))
     features = [r["feature"] for r in spark.read.schema("position INT, feature STRING")
                 .json(os.path.join(path, "feature_list")).orderBy("position").collect()]
     codes = spark.read.schema("category STRING, code INT").json(os.path.join(path, "category_codes"))

@@ -3,14 +3,12 @@
 ``Marketplace`` reads the five raw feeds lazily and builds the shared
 intermediate tables (basket lines, cart snapshots, the labelled candidate
 pool, the training table and its time split) once per object.  The training
-table is written to the shared folder under a digest of the input files and
-of this package's code, so later jobs on the same inputs read it instead of
+table is written to the shared folder under a digest of the input files, so later jobs on the same inputs read it instead of
 rebuilding it, and its lineage is cut before the scoring and replay jobs.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from functools import cached_property
 
@@ -25,19 +23,9 @@ from cartwise.sources.tables import Feeds
 RAW_TABLES = ["restaurants", "menu_items", "diners", "food_orders", "order_lines"]
 
 
-def _code_digest() -> str:
-    """Digest of this package's source, so derived tables change with the code."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
-CODE_DIGEST = _code_digest()
+# Names the folders of stored tables, rankers and streams.  Raise it when what they hold
+# changes its meaning; other code changes keep them usable.
+FORMAT_VERSION = 1
 
 
 class Marketplace:
@@ -53,7 +41,12 @@ class Marketplace:
     def root(self) -> str:
         """This input's folder inside the shared folder."""
         digest = W.source_fingerprint(self.spark, self.base, RAW_TABLES, self.feeds.fmt)
-        return os.path.join(W.shared_root(self.spark), W.APP_FOLDER, f"{digest}-{CODE_DIGEST}")
+        return os.path.join(W.shared_root(self.spark), W.APP_FOLDER, f"{digest}-{FORMAT_VERSION}")
+
+    def _by_location(self, kind: str) -> str:
+        where = os.path.abspath(self.base) if "://" not in self.base else self.base
+        return os.path.join(W.shared_root(self.spark), W.APP_FOLDER, kind,
+                            f"{W.fingerprint(where)}-{FORMAT_VERSION}")
 
     @cached_property
     def stream_root(self) -> str:
@@ -62,9 +55,12 @@ class Marketplace:
         Keyed by the feed's location, not its content, so a stream restarted
         after new files arrive resumes from its checkpoint.
         """
-        where = os.path.abspath(self.base) if "://" not in self.base else self.base
-        return os.path.join(W.shared_root(self.spark), W.APP_FOLDER, "streams",
-                            f"{W.fingerprint(where)}-{CODE_DIGEST}")
+        return self._by_location("streams")
+
+    @cached_property
+    def ranker_root(self) -> str:
+        """Folder of the rankers fitted for this feed location, still found when orders arrive."""
+        return self._by_location("rankers")
 
     def output_path(self, name: str) -> str:
         """Folder of a published table (each write adds a version that replaces the last)."""

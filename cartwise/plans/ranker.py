@@ -1,6 +1,6 @@
 """Jobs that train, store, restore and evaluate the boosted-tree add-on ranker.
 
-The ranker is fitted once per input and code version on train-side rows of
+The ranker is fitted once per feed location on train-side snapshots of
 the training table and stored in the shared folder with its ordered feature
 list and category codes.  Every scoring job restores the stored model; only
 ``train_ranker`` (or a first scoring job finding no stored model) fits one.
@@ -17,6 +17,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.cleaning import preference_match
+from cartwise.functions.draws import keyed_uniform
+from cartwise.operators import baskets as B
+from cartwise.operators import candidates as C
 from cartwise.operators import cohorts as K
 from cartwise.operators import metrics as M
 from cartwise.operators import model as ML
@@ -24,6 +28,7 @@ from cartwise.operators import replay as R
 from cartwise.operators import segments as G
 from cartwise.operators.ranking import recommend_top_k
 from cartwise.operators.quantiles import percentile_summary
+from cartwise.operators.splits import is_test
 from cartwise.plans import evaluation as E
 from cartwise.plans.context import Marketplace
 from cartwise.sources import workspace as W
@@ -31,6 +36,9 @@ from cartwise.sources import workspace as W
 SCORE = "pred_prob"
 K_TOP = 10
 TREES, DEPTH, RATE, SEED = 100, 6, 0.1, 42
+# The fit reads about so many labelled rows.  Boosting passes over its input for every
+# level of every tree; scoring covers all rows.
+FIT_ROWS = 200_000
 
 CATEGORY_CODES_SQL = "WITH " + E.SPLIT_CTE + """
 SELECT candidate_category AS category,
@@ -60,20 +68,26 @@ SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES
 """
 
 
-def ranker_folder(mk: Marketplace) -> str:
-    return mk.output_path("ranker")
+def fitting_rows(mk: Marketplace, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """All rows of train-side snapshots, drawn by a keyed hash to about ``fit_rows`` rows."""
+    total = mk.headers.where(~is_test(mk.cutoff)).agg(F.sum("n_candidates")).first()[0] or 0
+    if total <= fit_rows:
+        return mk.train_rows
+    return mk.train_rows.where(keyed_uniform(SEED, "fit", "snapshot_id") < fit_rows / total)
 
 
-def fit_and_store(mk: Marketplace, trees: int = TREES, depth: int = DEPTH,
-                  rate: float = RATE, seed: int = SEED) -> str:
-    """Fit the ranker on train-side rows and store a new version; return its path."""
-    model = ML.train_ranker(mk.train_rows, trees, depth, rate, seed)
-    return ML.save_ranker(model, ranker_folder(mk))
+def fit_ranker(mk: Marketplace, fit_rows: int = FIT_ROWS) -> PipelineModel:
+    return ML.train_ranker(fitting_rows(mk, fit_rows), TREES, DEPTH, RATE, SEED)
+
+
+def fit_and_store(mk: Marketplace) -> str:
+    """Fit the ranker and store a new version; return its path."""
+    return ML.save_ranker(fit_ranker(mk), mk.ranker_root)
 
 
 def stored_ranker(mk: Marketplace) -> str:
-    """Path of the stored ranker for these inputs, fitting one only if none exists."""
-    path = ML.latest_ranker(mk.spark, ranker_folder(mk))
+    """Path of the newest ranker stored for this feed location, fitting one only if none exists."""
+    path = ML.latest_ranker(mk.spark, mk.ranker_root)
     return path if path is not None else fit_and_store(mk)
 
 
@@ -149,6 +163,34 @@ def evaluate_rankers(spark: SparkSession, base: str) -> DataFrame:
     return M.lift_table(baseline, model)
 
 
+def evaluate_rankers_whole_menu(spark: SparkSession, base: str) -> DataFrame:
+    """The metrics of ``evaluate_rankers`` with the whole menu as candidates.
+
+    The training table forces bought items among a snapshot's candidates; here the
+    label decides only what counts as a hit.
+    """
+    mk = Marketplace(spark, base)
+    _, model = restored_model(mk)
+    pool = C.label_candidates(C.candidate_pool(mk.snapshots.where(is_test(mk.cutoff)), mk.menu_items))
+    W.shared_root(spark)
+    scored = ML.score_candidates(model, pool).select(
+        "snapshot_id", "candidate_item_id", "candidate_popularity", "candidate_price", "label",
+        "cart_value", "cart_item_count", SCORE).checkpoint()
+    return M.lift_table(M.business_metrics(M.snapshot_metrics(scored, E.POPULARITY, K_TOP)),
+                        M.business_metrics(M.snapshot_metrics(scored, SCORE, K_TOP)))
+
+
+def checkout_recommendations(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
+    """The model's top k add-ons from the whole menu for every order as it stands at checkout."""
+    mk = Marketplace(spark, base)
+    _, model = restored_model(mk)
+    carts = B.checkout_carts(mk.food_orders, mk.order_lines, mk.menu_items, mk.diners)
+    pool = C.candidate_pool(carts, mk.menu_items).withColumn(
+        "matches_user_veg_pref", preference_match("veg_preference", "_item_veg"))
+    top = recommend_top_k(ML.score_candidates(model, pool), SCORE, k, extra=[SCORE])
+    return top.select(F.col("snapshot_id").alias("order_id"), "rank", "candidate_item_id", SCORE)
+
+
 def segment_report(spark: SparkSession, base: str) -> DataFrame:
     """Per cart-value segment: the model's precision, acceptance and order value."""
     mk = Marketplace(spark, base)
@@ -211,10 +253,9 @@ def category_acceptance(spark: SparkSession, base: str, k: int = K_TOP) -> DataF
         F.sum("candidate_price").alias("hit_revenue"))
 
 
-def restaurant_lift(spark: SparkSession, base: str, min_snapshots: int = 20) -> DataFrame:
-    """Per restaurant with at least ``min_snapshots`` test snapshots: acceptance of
-    popularity and of the model, and the model's lift, to find menus where the
-    ranker helps or hurts."""
+def restaurant_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Per restaurant: acceptance of popularity and of the model, and the model's lift, to
+    find menus where the ranker helps or hurts; ``n_snapshots`` tells how sure a row is."""
     mk = Marketplace(spark, base)
     per = (model_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_m"))
            .join(E.popularity_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_b")),
@@ -223,8 +264,7 @@ def restaurant_lift(spark: SparkSession, base: str, min_snapshots: int = 20) ->
     rows = per.join(where, "snapshot_id").groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("n_snapshots"),
         F.avg("_b").alias("baseline_acceptance"), F.avg("_m").alias("model_acceptance"))
-    return (rows.where(F.col("n_snapshots") >= min_snapshots)
-            .withColumn("lift", F.col("model_acceptance") - F.col("baseline_acceptance")))
+    return rows.withColumn("lift", F.col("model_acceptance") - F.col("baseline_acceptance"))
 
 
 def model_replay(spark: SparkSession, base: str, rounds: int = 3,
@@ -251,16 +291,16 @@ def model_replay_summary(spark: SparkSession, base: str) -> DataFrame:
 def ranker_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Scores of test rows before and after storing and restoring the ranker.
 
-    The stored ranker (fitted first if none exists) scores the test rows,
-    is stored again as a new version with its feature list and category
-    codes, and is restored in a new session that scores them again.
+    A newly fitted ranker scores the test rows in memory, is stored in a folder of
+    its own with its feature list and category codes, and is restored in a new
+    session that scores them again.
     """
     mk = Marketplace(spark, base)
-    _, model = restored_model(mk)
+    model = fit_ranker(mk)
     keys = ["snapshot_id", "candidate_item_id"]
     before = ML.score_candidates(model, mk.test_rows).select(
         *keys, F.col(SCORE).alias("pred_prob_before"))
-    path = ML.save_ranker(model, ranker_folder(mk))
+    path = ML.save_ranker(model, mk.output_path("ranker_round_trip"))
     fresh = spark.newSession()
     restored, features, _ = ML.load_ranker(fresh, path)
     if features != ML.feature_list(model):
@@ -276,8 +316,8 @@ def strategic_analysis(spark: SparkSession, base: str) -> DataFrame:
 
     Value segments and cold-start cohorts for model and popularity, the
     model replay by round, and scoring throughput of the stored model over
-    the 200-snapshot replay sample and over all test rows, with percentiles
-    of per-snapshot candidate counts scored.
+    the 200-snapshot replay sample and over all test rows, and percentiles of the
+    number of candidates per test snapshot.
     """
     mk = Marketplace(spark, base)
     parts = []
@@ -299,7 +339,8 @@ def strategic_analysis(spark: SparkSession, base: str) -> DataFrame:
     timings = []
     for name, df in (("replay_sample", rows), ("all_test_rows", mk.test_rows)):
         start = time.perf_counter()
-        n = ML.score_candidates(model, df).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        # Summing the scores keeps Spark from leaving them out.
+        n, _ = ML.score_candidates(model, df).agg(F.count(F.lit(1)), F.sum(SCORE)).first()
         secs = time.perf_counter() - start
         timings.append((name, "rows_scored", float(n)))
         timings.append((name, "seconds", secs))
@@ -307,8 +348,8 @@ def strategic_analysis(spark: SparkSession, base: str) -> DataFrame:
     parts.append(spark.createDataFrame(
         [("scoring", a, b, c) for a, b, c in timings],
         "section STRING, item STRING, metric STRING, value DOUBLE"))
-    sizes = rows.groupBy("snapshot_id").agg(F.count(F.lit(1)).cast("double").alias("candidates"))
-    parts.append(long(percentile_summary(sizes, "candidates").withColumn("item", F.lit("replay_sample")),
+    sizes = mk.test_headers.select(F.col("n_candidates").cast("double").alias("candidates"))
+    parts.append(long(percentile_summary(sizes, "candidates").withColumn("item", F.lit("all_test_snapshots")),
                       "candidates_per_snapshot", "item", ["p50", "p95", "p99", "mean", "max"]))
     out = parts[0]
     for p in parts[1:]:

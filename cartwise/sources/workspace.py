@@ -34,13 +34,16 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a unit test), one fresh folder is
-    made under the system temporary folder for the whole application and
-    registered as its checkpoint directory.
+    When the setting is absent and Spark runs in this process only (a laptop or a
+    unit test), one fresh folder is made under the system temporary folder for the
+    whole application and registered as its checkpoint directory.  On a cluster
+    executors would not see that folder, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         app = sc.applicationId
         if app not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="cartwise-")

@@ -58,18 +58,36 @@ def test_store_and_restore_keep_scores_and_features(spark, small):
                         | (F.col("a") != F.col("b"))).count() == 0
 
 
-def test_category_codes_ignore_test_rows(spark):
-    base = data_dir("sf0.001")
-    codes = ranker.category_codes(spark, base).orderBy("code").collect()
-    assert [r["code"] for r in codes] == list(range(len(codes)))
-    assert [r["category"] for r in codes] == sorted(r["category"] for r in codes)
-
-
-def test_stored_ranker_jobs(spark):
+def test_category_codes_ignore_test_rows(spark, monkeypatch):
+    """A category that only appears after the cutoff gets no code."""
+    days = [(i, f"2025-01-{i:02d} 12:00:00", "soup" if i > 8 else ["main", "drink"][i % 2]) for i in range(1, 11)]
+    rows = spark.createDataFrame(days, "snapshot_id LONG, t STRING, candidate_category STRING").selectExpr(
+        "*", "CAST(t AS TIMESTAMP_NTZ) AS order_timestamp")
+    monkeypatch.setattr(Marketplace, "training", rows)
+    monkeypatch.setattr(Marketplace, "headers", rows)
+    codes = ranker.category_codes(spark, data_dir("sf0.001"))
+    assert {r["category"]: r["code"] for r in codes.collect()} == {"drink": 0, "main": 1}
+
+
+def test_fit_reads_whole_snapshots_up_to_its_bound(spark, small):
+    mk, _ = small
+    rows = ranker.fitting_rows(mk, fit_rows=20_000)
+    drawn = rows.groupBy("snapshot_id").count()
+    assert 15_000 < rows.count() < 25_000
+    whole = drawn.join(mk.headers, "snapshot_id").where("count = n_candidates and order_timestamp is not null")
+    assert whole.count() == drawn.count()
+    assert rows.join(mk.test_headers, "snapshot_id", "left_semi").count() == 0
+
+
+def test_stored_ranker_jobs(spark, monkeypatch):
     """The registered jobs fit once, then restore: the law of each contract holds."""
     base = data_dir("sf0.001")
     features = [r["feature"] for r in ranker.train_ranker(spark, base).orderBy("position").collect()]
     assert features[7] == "candidate_category" and len(features) == 10
+    trip = ranker.ranker_round_trip(spark, base)
+    assert trip.where(F.col("pred_prob_before") != F.col("pred_prob_after")).count() == 0
+    assert trip.where(F.col("pred_prob_after").isNull()).count() == 0
+    monkeypatch.setattr(ranker, "fit_ranker", None)  # from here on, fitting again fails
     lift = {r["metric"]: r for r in ranker.evaluate_rankers(spark, base).collect()}
     assert lift["acceptance_rate"]["lift"] > 0
     pop = evaluation.popularity_evaluation(spark, base).first()
@@ -78,6 +96,22 @@ def test_stored_ranker_jobs(spark):
     replay = ranker.model_replay_summary(spark, base).orderBy("round").collect()
     means = [r["mean_accepts"] for r in replay]
     assert means == sorted(means) and all(m <= r + 1 for r, m in enumerate(means))
-    trip = ranker.ranker_round_trip(spark, base)
-    assert trip.where(F.col("pred_prob_before") != F.col("pred_prob_after")).count() == 0
-    assert trip.where(F.col("pred_prob_after").isNull()).count() == 0
+
+
+def test_whole_menu_jobs(spark):
+    base = data_dir("sf0.001")
+    sampled = {r["metric"]: r for r in ranker.evaluate_rankers(spark, base).collect()}
+    whole = {r["metric"]: r for r in ranker.evaluate_rankers_whole_menu(spark, base).collect()}
+    # Only items that were not bought join the candidates.
+    assert all(whole[m][side] <= sampled[m][side] + 1e-9 for m in sampled for side in ("baseline", "model"))
+    assert whole["acceptance_rate"]["lift"] > 0
+    top = ranker.checkout_recommendations(spark, base)
+    menus = Marketplace(spark, base).menu_items.groupBy("restaurant_id").count()
+    orders = Marketplace(spark, base).orders
+    lines = Marketplace(spark, base).lines.where("item_id is not null")
+    assert top.where("rank > 10 or pred_prob < 0 or pred_prob > 1 or pred_prob is null").count() == 0
+    in_cart = top.join(lines, (top.order_id == lines.order_id) & (top.candidate_item_id == lines.item_id))
+    assert in_cart.count() == 0
+    carts = (orders.where("order_timestamp is not null").join(menus, "restaurant_id")
+             .join(lines.select("order_id").distinct(), "order_id", "left_semi"))
+    assert top.select("order_id").distinct().count() == carts.count()

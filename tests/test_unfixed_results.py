@@ -138,7 +138,7 @@ def test_category_hits_add_up_to_snapshot_hits(spark, base):
 
 
 def test_restaurant_lift_weights_back_to_the_overall_figures(spark, base):
-    rows = ranker.restaurant_lift(spark, base, min_snapshots=1).collect()
+    rows = ranker.restaurant_lift(spark, base).collect()
     total = sum(r["n_snapshots"] for r in rows)
     pop = evaluation.popularity_evaluation(spark, base).first()
     mod = ranker.model_evaluation(spark, base).first()
