@@ -80,11 +80,12 @@ def exact_quantile(df: DataFrame, col: str, q: float, scale: int = 100) -> float
 
 def percentile_summary(df: DataFrame, col: str, by: list[str] | tuple = (),
                        qs: tuple = (0.5, 0.95, 0.99),
-                       names: tuple = ("p50", "p95", "p99")) -> DataFrame:
+                       names: tuple = ("p50", "p95", "p99"), nearest: bool = False) -> DataFrame:
     """Exact interpolated percentiles, mean and max of ``col`` per group of ``by``.
 
     Percentile q is linear interpolation at position q * (n - 1) of the sorted
-    non-null values (numpy's default).  Values are first counted per group and
+    non-null values (numpy's default); with ``nearest``, the value at the nearest
+    position, so that every percentile is an actual value.  Values are first counted per group and
     distinct value, with partial counts on the map side, so a group holding a
     third of all rows costs no more than its number of distinct values; only
     those (value, count) pairs are ordered, by a window over the group.
@@ -104,6 +105,7 @@ def percentile_summary(df: DataFrame, col: str, by: list[str] | tuple = (),
             F.max(v).alias("max")]
     for q, name in zip(qs, names):
         pos = F.lit(q) * (F.col("_n") - 1)
+        pos = F.round(pos) if nearest else pos
         i_lo = F.floor(pos)
         i_hi = F.least(i_lo + 1, F.col("_n") - 1)
         at = lambda i: F.max(F.when((F.col("_lo") <= i) & (i < F.col("_hi")), v))

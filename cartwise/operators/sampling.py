@@ -92,18 +92,19 @@ def cumulative_intervals(df: DataFrame, pool: list[str], order: str, weight: Col
 
 
 def pick_by_interval(draws: DataFrame, intervals: DataFrame, pool: list[str],
-                     cells: int) -> DataFrame:
+                     cells: int | str) -> DataFrame:
     """Join each draw (``u`` and ``pool`` columns) to the interval row holding ``u``.
 
     Intervals are copied onto the grid cells they overlap and draws go to
     their own cell, so the join is on (pool, cell) and each cell holds few
-    intervals.
+    intervals.  ``cells`` is their number, or names the column of both tables
+    that holds it per pool.
     """
-    g = F.lit(cells)
+    g = F.col(cells) if isinstance(cells, str) else F.lit(cells)
     spread = intervals.withColumn("_cell", F.explode(F.sequence(
         F.floor(F.col("lo") * g), F.least(F.floor(F.col("hi") * g), g - 1))))
     placed = draws.withColumn("_cell", F.floor(F.col("u") * g))
-    return (placed.join(spread, [*pool, "_cell"])
+    return (placed.join(spread.drop(cells) if isinstance(cells, str) else spread, [*pool, "_cell"])
             .where((F.col("lo") <= F.col("u")) & (F.col("u") < F.col("hi")))
             .drop("_cell"))
 
@@ -153,6 +154,8 @@ def assign_by_affinity(diners: DataFrame, restaurants: DataFrame, seed: int = SE
             .withColumn("_seg", F.explode(segments)))
     intervals = cumulative_intervals(both, ["_pool", "_seg"], "restaurant_id",
                                      tier_weight(F.col("_seg"), F.col("_tier")))
+    # A pool's grid has as many cells as the pool has restaurants.
+    sizes = both.where(F.col("_seg") == DEFAULT_SEGMENT).groupBy("_pool").agg(F.count(F.lit(1)).alias("_cells"))
     cities = rest.select(F.col("_city").alias("_dc")).distinct().withColumn("_has", F.lit(True))
     d = diners.select("user_id", clean_text("city").alias("_dc"),
                       clean_segment("budget_segment").alias("_seg"))
@@ -160,9 +163,9 @@ def assign_by_affinity(diners: DataFrame, restaurants: DataFrame, seed: int = SE
         "user_id", "_seg",
         F.when(F.col("_has"), F.col("_dc")).otherwise(all_city).alias("_pool"),
         keyed_uniform(seed, "assign", "user_id").alias("u"))
-    n_rest = restaurants.count()
-    return pick_by_interval(d, intervals.select("_pool", "_seg", "restaurant_id", "lo", "hi"),
-                            ["_pool", "_seg"], max(1, n_rest)).select("user_id", "restaurant_id")
+    intervals = intervals.select("_pool", "_seg", "restaurant_id", "lo", "hi").join(sizes, "_pool")
+    return pick_by_interval(dimension_join(d, sizes, "_pool", "inner", salt_cols=["user_id"]), intervals,
+                            ["_pool", "_seg"], "_cells").select("user_id", "restaurant_id")
 
 
 def addon_rate_sample(orders: DataFrame, diners: DataFrame, seed: int = SEED,

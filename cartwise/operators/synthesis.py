@@ -143,16 +143,20 @@ def synthesize_table(spark: SparkSession, n: int, columns: list, key: str = "row
 
 def synthesize_children(parents: DataFrame, parent_key: str, size: tuple[int, int],
                         columns: list, child_key: str = "child_id", seed: int = SEED,
-                        salt: str = "children", id_stride: int = 100) -> DataFrame:
+                        salt: str = "children") -> DataFrame:
     """Between size[0] and size[1] child rows per parent, keyed parent * stride + position.
 
+    The stride is the smallest power of ten above size[1], and at least 100, so
+    that no two children share a key.
+
     Children carry their parent's columns, so specifications may depend on
     them (a menu item's price range on its restaurant's price tier).
     """
     lo, hi = size
+    stride = max(100, 10 ** len(str(hi)))
     n = F.lit(lo) + F.floor(keyed_uniform(seed, f"{salt}:size", parent_key) * F.lit(hi - lo + 1))
     kids = parents.withColumn("_pos", F.explode(F.sequence(F.lit(1), n.cast("int"))))
-    kids = kids.withColumn(child_key, F.col(parent_key) * F.lit(id_stride) + F.col("_pos")).drop("_pos")
+    kids = kids.withColumn(child_key, F.col(parent_key) * F.lit(stride) + F.col("_pos")).drop("_pos")
     for spec in columns:
         kids = kids.withColumn(spec.name, spec_column(spec, child_key, seed, salt))
     return kids

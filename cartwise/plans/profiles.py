@@ -13,9 +13,7 @@ from cartwise.functions.cleaning import category_or_empty, clean_text
 from cartwise.operators import cohorts as K
 from cartwise.operators import profiling as P
 from cartwise.operators.baskets import distinct_lines
-from cartwise.operators.joins import dimension_join
 from cartwise.operators.quantiles import exact_quantile, percentile_summary
-from cartwise.operators.segments import APPROX_ACCURACY, SKETCH_MIN_ROWS
 from cartwise.plans.context import Marketplace
 
 PERCENTILES = (0.5, 0.95, 0.99)
@@ -272,46 +270,21 @@ def cart_category_mix(spark: SparkSession, base: str) -> DataFrame:
     return counts.select("category", "n_lines", P.rounded_share("n_lines", total).alias("share"))
 
 
-def _value_percentiles(totals: DataFrame, exact: bool) -> DataFrame:
+def _value_percentiles(totals: DataFrame, nearest: bool) -> DataFrame:
     valued = totals.where(F.col("total_order_value").isNotNull())
-    if exact:
-        s = percentile_summary(valued, "total_order_value", by=["city"], qs=PERCENTILES)
-        return s.select("city", F.col("n").alias("n_orders"), "p50", "p95", "p99",
-                        F.col("mean").alias("mean_value"), F.col("max").alias("max_value"))
-    v = F.col("total_order_value")
-    names = ("p50", "p95", "p99")
-    # One pass with a quantile sketch per city.  Small cities, where the
-    # sketch's rank convention alone exceeds 1% of n, take the value at the
-    # nearest rank from a window over their few rows instead.
-    sizes = valued.groupBy("city").agg(F.count(F.lit(1)).alias("_n"))
-    sized = dimension_join(valued, sizes, "city", "inner", salt_cols=["order_id"])
-    big = sized.where(F.col("_n") >= SKETCH_MIN_ROWS)
-    small = sized.where(F.col("_n") < SKETCH_MIN_ROWS)
-    pct = F.percentile_approx(v, list(PERCENTILES), APPROX_ACCURACY)
-    sketched = big.groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_orders"), pct.alias("_p"),
-        F.avg(v).alias("mean_value"), F.max(v).alias("max_value"))
-    sketched = sketched.select("city", "n_orders",
-                               *[F.col("_p")[i].alias(n) for i, n in enumerate(names)],
-                               "mean_value", "max_value")
-    pos = F.row_number().over(Window.partitionBy("city").orderBy(v)) - 1
-    ranked = small.withColumn("_pos", pos)
-    at = [F.max(F.when(F.col("_pos") == F.round(F.lit(q) * (F.col("_n") - 1)), v)).alias(n)
-          for q, n in zip(PERCENTILES, names)]
-    nearest = ranked.groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_orders"), *at,
-        F.avg(v).alias("mean_value"), F.max(v).alias("max_value"))
-    return sketched.unionByName(nearest)
+    s = percentile_summary(valued, "total_order_value", by=["city"], qs=PERCENTILES, nearest=nearest)
+    return s.select("city", F.col("n").alias("n_orders"), "p50", "p95", "p99",
+                    F.col("mean").alias("mean_value"), F.col("max").alias("max_value"))
 
 
 def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Per order city: exact interpolated p50, p95, p99, mean and max order value."""
-    return _value_percentiles(order_totals_table(Marketplace(spark, base)), exact=True)
+    return _value_percentiles(order_totals_table(Marketplace(spark, base)), nearest=False)
 
 
 def approx_order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    """Per order city: p50, p95, p99 within 1/10,000 of the rank, in one pass."""
-    return _value_percentiles(order_totals_table(Marketplace(spark, base)), exact=False)
+    """Per order city: p50, p95, p99 as the actual order value at the nearest rank."""
+    return _value_percentiles(order_totals_table(Marketplace(spark, base)), nearest=True)
 
 
 def low_activity_diners(spark: SparkSession, base: str) -> DataFrame:
