@@ -339,16 +339,16 @@ def snapshot_users(mk: Marketplace) -> DataFrame:
 def cold_start_popularity_report(spark: SparkSession, base: str) -> DataFrame:
     """Popularity acceptance of diners with at most five orders against the rest."""
     mk = Marketplace(spark, base)
-    cohorts = K.lifetime_cohorts(snapshot_users(mk), mk.orders)
-    joined = popularity_metrics(mk).join(cohorts, "snapshot_id")
-    return joined.groupBy("cohort").agg(F.avg("any_hit").alias("baseline_acceptance"),
-                                        F.count(F.lit(1)).alias("n_snapshots"))
+    metrics = M.ranking_metrics(mk.test_rows, {"popularity": POPULARITY}, keep=("user_id",))
+    return K.lifetime_cohorts(metrics, mk.orders).groupBy("cohort").agg(
+        F.avg("popularity.any_hit").alias("baseline_acceptance"), F.count(F.lit(1)).alias("n_snapshots"))
 
 
 def cold_start_prior_orders(spark: SparkSession, base: str) -> DataFrame:
     """Each test snapshot's diner cohort from orders placed strictly before it."""
     mk = Marketplace(spark, base)
-    return K.prior_order_cohorts(snapshot_users(mk), mk.orders)
+    return K.prior_order_cohorts(snapshot_users(mk), mk.orders).select(
+        "snapshot_id", "user_id", "prior_orders", "cohort")
 
 
 def popularity_replay(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.cleaning import preference_match
 from cartwise.functions.draws import keyed_uniform
+from cartwise.functions.timefn import epoch_micros
 from cartwise.operators import baskets as B
 from cartwise.operators import candidates as C
 from cartwise.operators import cohorts as K
@@ -28,12 +31,13 @@ from cartwise.operators import replay as R
 from cartwise.operators import segments as G
 from cartwise.operators.ranking import recommend_top_k
 from cartwise.operators.quantiles import percentile_summary
-from cartwise.operators.splits import is_test
+from cartwise.operators.splits import is_test, wall_clock
 from cartwise.plans import evaluation as E
 from cartwise.plans.context import Marketplace
 from cartwise.sources import workspace as W
 
 SCORE = "pred_prob"
+BOTH = {"baseline": E.POPULARITY, "model": SCORE}
 K_TOP = 10
 TREES, DEPTH, RATE, SEED = 100, 6, 0.1, 42
 # The fit reads about so many labelled rows.  Boosting passes over its input for every
@@ -68,16 +72,21 @@ SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES
 """
 
 
-def fitting_rows(mk: Marketplace, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """All rows of train-side snapshots, drawn by a keyed hash to about ``fit_rows`` rows."""
-    total = mk.headers.where(~is_test(mk.cutoff)).agg(F.sum("n_candidates")).first()[0] or 0
+def fitting_rows(mk: Marketplace, fit_rows: int = FIT_ROWS, until: int | None = None) -> DataFrame:
+    """All rows of snapshots before ``until``, drawn by a keyed hash to about ``fit_rows`` rows.
+
+    ``until`` is in microseconds since 1970; by default it is the split's cutoff.
+    """
+    earlier = ~is_test(mk.cutoff if until is None else until)
+    total = mk.headers.where(earlier).agg(F.sum("n_candidates")).first()[0] or 0
+    rows = mk.training.where(earlier)
     if total <= fit_rows:
-        return mk.train_rows
-    return mk.train_rows.where(keyed_uniform(SEED, "fit", "snapshot_id") < fit_rows / total)
+        return rows
+    return rows.where(keyed_uniform(SEED, "fit", "snapshot_id") < fit_rows / total)
 
 
-def fit_ranker(mk: Marketplace, fit_rows: int = FIT_ROWS) -> PipelineModel:
-    return ML.train_ranker(fitting_rows(mk, fit_rows), TREES, DEPTH, RATE, SEED)
+def fit_ranker(mk: Marketplace, fit_rows: int = FIT_ROWS, until: int | None = None) -> PipelineModel:
+    return ML.train_ranker(fitting_rows(mk, fit_rows, until), TREES, DEPTH, RATE, SEED)
 
 
 def fit_and_store(mk: Marketplace) -> str:
@@ -109,6 +118,11 @@ def scored_test_rows(mk: Marketplace) -> DataFrame:
     return W.materialize(mk.spark, folder, lambda: ML.score_candidates(model, mk.test_rows))
 
 
+def both_rankings(mk: Marketplace, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per test snapshot the metrics of popularity (``baseline``) and of the model (``model``)."""
+    return M.ranking_metrics(scored_test_rows(mk), BOTH, K_TOP, keep)
+
+
 def model_metrics(mk: Marketplace, k: int = K_TOP) -> DataFrame:
     """Per test snapshot metrics of the ranking by model score."""
     return M.snapshot_metrics(scored_test_rows(mk), SCORE, k)
@@ -157,10 +171,7 @@ def model_evaluation(spark: SparkSession, base: str) -> DataFrame:
 
 def evaluate_rankers(spark: SparkSession, base: str) -> DataFrame:
     """Five business metrics of popularity and the model, with lift and lift %."""
-    mk = Marketplace(spark, base)
-    baseline = M.business_metrics(E.popularity_metrics(mk))
-    model = M.business_metrics(model_metrics(mk))
-    return M.lift_table(baseline, model)
+    return M.lift_table(both_rankings(Marketplace(spark, base)))
 
 
 def evaluate_rankers_whole_menu(spark: SparkSession, base: str) -> DataFrame:
@@ -172,12 +183,7 @@ def evaluate_rankers_whole_menu(spark: SparkSession, base: str) -> DataFrame:
     mk = Marketplace(spark, base)
     _, model = restored_model(mk)
     pool = C.label_candidates(C.candidate_pool(mk.snapshots.where(is_test(mk.cutoff)), mk.menu_items))
-    W.shared_root(spark)
-    scored = ML.score_candidates(model, pool).select(
-        "snapshot_id", "candidate_item_id", "candidate_popularity", "candidate_price", "label",
-        "cart_value", "cart_item_count", SCORE).checkpoint()
-    return M.lift_table(M.business_metrics(M.snapshot_metrics(scored, E.POPULARITY, K_TOP)),
-                        M.business_metrics(M.snapshot_metrics(scored, SCORE, K_TOP)))
+    return M.lift_table(M.ranking_metrics(ML.score_candidates(model, pool), BOTH, K_TOP))
 
 
 def checkout_recommendations(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
@@ -201,13 +207,13 @@ def segment_report(spark: SparkSession, base: str) -> DataFrame:
 def cold_start_report(spark: SparkSession, base: str) -> DataFrame:
     """Model and popularity acceptance of Cold-Start (at most five orders) and Warm diners."""
     mk = Marketplace(spark, base)
-    cohorts = K.lifetime_cohorts(E.snapshot_users(mk), mk.orders)
-    both = (model_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_m"))
-            .join(E.popularity_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_b")),
-                  "snapshot_id")
-            .join(cohorts, "snapshot_id"))
-    return both.groupBy("cohort").agg(
-        F.avg("_m").alias("model_acceptance"), F.avg("_b").alias("baseline_acceptance"),
+    return _cohort_acceptance(K.lifetime_cohorts(both_rankings(mk, ("user_id",)), mk.orders))
+
+
+def _cohort_acceptance(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy("cohort").agg(
+        F.avg("model.any_hit").alias("model_acceptance"),
+        F.avg("baseline.any_hit").alias("baseline_acceptance"),
         F.count(F.lit(1)).alias("n_snapshots"))
 
 
@@ -219,15 +225,7 @@ def prior_cohort_report(spark: SparkSession, base: str) -> DataFrame:
     whether a diner counts as new.
     """
     mk = Marketplace(spark, base)
-    cohorts = K.prior_order_cohorts(E.snapshot_users(mk), mk.orders).select(
-        "snapshot_id", "cohort")
-    both = (model_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_m"))
-            .join(E.popularity_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_b")),
-                  "snapshot_id")
-            .join(cohorts, "snapshot_id"))
-    return both.groupBy("cohort").agg(
-        F.avg("_m").alias("model_acceptance"), F.avg("_b").alias("baseline_acceptance"),
-        F.count(F.lit(1)).alias("n_snapshots"))
+    return _cohort_acceptance(K.prior_order_cohorts(both_rankings(mk, ("order_id",)), mk.orders))
 
 
 def category_acceptance(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
@@ -256,17 +254,46 @@ def category_acceptance(spark: SparkSession, base: str, k: int = K_TOP) -> DataF
 def restaurant_lift(spark: SparkSession, base: str) -> DataFrame:
     """Per restaurant: acceptance of popularity and of the model, and the model's lift, to
     find menus where the ranker helps or hurts; ``n_snapshots`` tells how sure a row is."""
-    mk = Marketplace(spark, base)
-    per = (model_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_m"))
-           .join(E.popularity_metrics(mk).select("snapshot_id", F.col("any_hit").alias("_b")),
-                 "snapshot_id"))
-    where = mk.test_rows.groupBy("snapshot_id").agg(F.first("restaurant_id").alias("restaurant_id"))
-    rows = per.join(where, "snapshot_id").groupBy("restaurant_id").agg(
+    rows = both_rankings(Marketplace(spark, base), ("restaurant_id",)).groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("n_snapshots"),
-        F.avg("_b").alias("baseline_acceptance"), F.avg("_m").alias("model_acceptance"))
+        F.avg("baseline.any_hit").alias("baseline_acceptance"),
+        F.avg("model.any_hit").alias("model_acceptance"))
     return rows.withColumn("lift", F.col("model_acceptance") - F.col("baseline_acceptance"))
 
 
+def retraining_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What monthly retraining is worth: acceptance per test month of popularity, the stored
+    model, and a model retrained on all snapshots before that month.
+
+    In the first test month the stored model is the newest there is, so it stands for both.
+    Every fit draws on the snapshots that ``n_train_snapshots`` counts and reads about
+    ``FIT_ROWS`` of their rows.  The fits of different months run side by side.
+    """
+    mk = Marketplace(spark, base)
+    scored = scored_test_rows(mk).withColumnRenamed(SCORE, "stored_prob")
+    month = epoch_micros(F.date_trunc("month", "order_timestamp").cast("timestamp_ntz"))
+    # One row per calendar month of the test period.
+    months = sorted(r[0] for r in mk.test_headers.select(month).distinct().collect())
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        models = list(pool.map(lambda start: fit_ranker(mk, until=start), months[1:]))
+    results = []
+    for i, start in enumerate(months):
+        rows = scored.where(month == start)
+        rows = ML.score_candidates(models[i - 1], rows) if i else rows.withColumn(SCORE, F.col("stored_prob"))
+        rankings = {"baseline": E.POPULARITY, "stored": "stored_prob", "retrained": SCORE}
+        fitted_on = mk.headers.where(~is_test(start if i else mk.cutoff)).count()
+        results.append(M.ranking_metrics(rows, rankings, K_TOP).agg(
+            F.first(wall_clock(start)).cast("date").alias("month"),
+            F.first(F.lit(fitted_on).cast("long")).alias("n_train_snapshots"),
+            F.count(F.lit(1)).alias("n_snapshots"),
+            *[F.avg(f"{name}.any_hit").alias(f"{name}_acceptance") for name in rankings]))
+    if not results:
+        return spark.createDataFrame([], "month DATE, n_train_snapshots LONG, n_snapshots LONG, "
+                                         "baseline_acceptance DOUBLE, stored_acceptance DOUBLE, "
+                                         "retrained_acceptance DOUBLE")
+    return reduce(DataFrame.unionByName, results)
+
+
 def model_replay(spark: SparkSession, base: str, rounds: int = 3,
                  n_snapshots: int | None = None) -> DataFrame:
     """Rounds of model recommendations per test snapshot, rescoring after each accept.
