@@ -267,15 +267,16 @@ def retraining_backtest(spark: SparkSession, base: str) -> DataFrame:
 
     In the first test month the stored model is the newest there is, so it stands for both.
     Every fit draws on the snapshots that ``n_train_snapshots`` counts and reads about
-    ``FIT_ROWS`` of their rows.  The fits of different months run side by side.
+    ``FIT_ROWS`` of their rows.  The fits run side by side: each is many short jobs.
     """
     mk = Marketplace(spark, base)
-    scored = scored_test_rows(mk).withColumnRenamed(SCORE, "stored_prob")
     month = epoch_micros(F.date_trunc("month", "order_timestamp").cast("timestamp_ntz"))
     # One row per calendar month of the test period.
     months = sorted(r[0] for r in mk.test_headers.select(month).distinct().collect())
     with ThreadPoolExecutor(max_workers=4) as pool:
-        models = list(pool.map(lambda start: fit_ranker(mk, until=start), months[1:]))
+        fits = [pool.submit(fit_ranker, mk, until=start) for start in months[1:]]
+        scored = scored_test_rows(mk).withColumnRenamed(SCORE, "stored_prob")
+        models = [fit.result() for fit in fits]
     results = []
     for i, start in enumerate(months):
         rows = scored.where(month == start)

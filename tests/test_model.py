@@ -115,3 +115,18 @@ def test_whole_menu_jobs(spark):
     carts = (orders.where("order_timestamp is not null").join(menus, "restaurant_id")
              .join(lines.select("order_id").distinct(), "order_id", "left_semi"))
     assert top.select("order_id").distinct().count() == carts.count()
+
+
+def test_retraining_backtest_covers_every_test_snapshot(spark, monkeypatch, tmp_path):
+    base = data_dir("sf0.001")
+    monkeypatch.setattr(ranker, "TREES", 3)
+    monkeypatch.setattr(Marketplace, "ranker_root", str(tmp_path))
+    months = ranker.retraining_backtest(spark, base).orderBy("month").collect()
+    popular = evaluation.popularity_evaluation(spark, base).first()
+    assert sum(m["n_snapshots"] for m in months) == popular["n_snapshots"]
+    assert sum(m["baseline_acceptance"] * m["n_snapshots"] for m in months) == pytest.approx(
+        popular["acceptance_rate"] * popular["n_snapshots"])
+    assert months[0]["stored_acceptance"] == months[0]["retrained_acceptance"]
+    # Each month after the first also learns from all test months before it.
+    fitted_on = [m["n_train_snapshots"] for m in months]
+    assert [b - a for a, b in zip(fitted_on, fitted_on[1:])] == [m["n_snapshots"] for m in months[:-1]]

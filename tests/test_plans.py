@@ -47,3 +47,11 @@ def test_test_rows_are_a_pushed_filter(spark):
     mk = Marketplace(spark, data_dir("sf0.001"))
     plan = mk.test_rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "GreaterThanOrEqual(order_timestamp" in plan
+
+
+def test_rankings_are_compared_in_one_shuffle(spark):
+    from cartwise.operators import metrics as M
+    from cartwise.plans.context import Marketplace
+    rows = Marketplace(spark, data_dir("sf0.001")).test_rows
+    both = M.ranking_metrics(rows, {"a": "candidate_popularity", "b": "candidate_price"})
+    assert plan_of(both).count("Exchange hashpartitioning") == 1
