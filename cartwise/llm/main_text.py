@@ -10,7 +10,6 @@ small labelled table.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -24,13 +23,16 @@ ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr""".split
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("""applet audio button canvas datalist dialog head iframe math noscript object option script select
 style svg template textarea title video""".split())
-ASIDE = frozenset("aside footer form menu nav".split())
-HEADERS = frozenset("banner header masthead".split())  # an article's own header holds its title
-# Words in an element's class, id or role that mark what is not the article.
-ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments complementary
-consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices
-pagination popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe
-toolbar widget""".split())
+ASIDE = frozenset("aside footer menu nav".split())
+HEADERS = frozenset("banner header masthead page-header site-header".split())  # an article's own header holds its title
+# Classes, ids and roles of elements that are not the article.  Only whole names count: "has-sidebar" is no sidebar.
+ASIDE_NAMES = frozenset("""ad ads ad-banner ad-container ad-slot advert adverts advertisement breadcrumb breadcrumbs comment
+comments comment-body comment-form comment-list comments-area complementary consent contentinfo cookie cookies
+cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus_thread footer gdpr login main-menu main-nav
+main-navigation menu modal nav nav-bar nav-menu navbar navigation newsletter newsletter-signup notice notices pagination
+popup promo promotion related related-articles related-posts replies respond search search-form share share-buttons
+sharing sidebar signup site-footer site-navigation social social-links social-share sponsor sponsored subscribe toolbar
+widget widget-area""".split())
 
 # place: 1 inside an article or main element, -1 inside a menu, advert and the like, 0 elsewhere.
 # Then words and share of words in links of the block, of the one before and of the one after.
@@ -81,6 +83,15 @@ class Blocks(HTMLParser):
     def place(self) -> int | None:
         return self.open[-1][1] if self.open else 0
 
+    def wrapped(self) -> bool:
+        """Whether only names and forms set this place apart, so that an article may still begin.
+
+        Inside an article, what a name sets apart (comments, say) may be built of articles itself.
+        """
+        apart = [i for i, (_, place) in enumerate(self.open) if place == -1]
+        return bool(apart) and not any(self.open[i][0] in ASIDE | {"header"} or i and self.open[i - 1][1] == 1
+                                       for i in apart)
+
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
@@ -107,15 +118,18 @@ class Blocks(HTMLParser):
         if tag in EMPTY:
             return
         place = self.place()
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
+        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().split()}
+        named = bool(names & ASIDE_NAMES) and tag not in ("html", "body", "main")
         if place is None or tag in HIDDEN:
             place = None
-        elif tag in ASIDE or names & ASIDE_NAMES and tag not in ("html", "body"):
+        elif tag in ASIDE:
             place = -1
-        elif place == 0 and (tag == "header" or names & HEADERS):
-            place = -1
-        elif place == 0 and tag in ("article", "main"):
+        elif tag in ("article", "main") and not named and (place == 0 or self.wrapped()):
             place = 1
+        elif named or place == 0 and (tag == "header" or names & HEADERS):
+            place = -1
+        elif place == 1 and tag == "form":  # a sign-up in an article, but it may also span all of main
+            place = -1 if any(t == "article" for t, _ in self.open) else 0
         self.open.append((tag, place))
 
     def handle_endtag(self, tag: str) -> None:
