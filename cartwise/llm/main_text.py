@@ -24,6 +24,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 HIDDEN = frozenset("""applet audio button canvas datalist dialog head iframe math noscript object option script select
 style svg template textarea title video""".split())
 ASIDE = frozenset("aside footer menu nav".split())
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 HEADERS = frozenset("banner header masthead page-header site-header".split())  # an article's own header holds its title
 # Classes, ids and roles of elements that are not the article.  Only whole names count: "has-sidebar" is no sidebar.
 ASIDE_NAMES = frozenset("""ad ads ad-banner ad-container ad-slot advert adverts advertisement breadcrumb breadcrumbs comment
@@ -107,7 +108,16 @@ class Blocks(HTMLParser):
             if self.open[i][0] in until:
                 return
 
+    def end_head(self) -> None:
+        """End an open head, whose end tag may be left out, where something that cannot stand in it begins."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body":
+            self.close_open("head", frozenset())
+        elif tag not in HEAD_PARTS:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             self.close_open("p", frozenset(["article", "aside", "div", "li", "main", "section", "td"]))
@@ -138,6 +148,8 @@ class Blocks(HTMLParser):
         self.close_open(tag, frozenset() if tag not in INLINE else frozenset(["p", "div", "li", "td"]))
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.place() is not None:
             self.parts.append(data)
             if any(tag == "a" for tag, _ in self.open):
