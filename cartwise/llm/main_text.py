@@ -54,6 +54,16 @@ LABELLED_BLOCKS = [
     (0, 45, 0.0, 30, 0.0, 2, 1.0, 1), (0, 70, 0.0, 1, 1.0, 1, 1.0, 1), (0, 5, 0.0, 40, 0.0, 1, 1.0, 0),
     (0, 60, 0.0, 6, 0.0, 80, 0.0, 1), (0, 25, 0.0, 90, 0.0, 5, 0.0, 1), (0, 120, 0.1, 3, 1.0, 40, 0.0, 1),
     (0, 35, 0.2, 2, 1.0, 60, 0.0, 1), (0, 18, 0.0, 40, 0.0, 35, 0.0, 1), (0, 200, 0.0, 0, 0.0, 0, 0.0, 1),
+    # Titles, subheadings and short paragraphs: next to long text.
+    (0, 6, 0.0, 1, 1.0, 50, 0.0, 1), (0, 3, 0.0, 2, 1.0, 30, 0.0, 1), (0, 8, 0.0, 3, 1.0, 90, 0.0, 1),
+    (0, 4, 0.0, 0, 0.0, 60, 0.0, 1), (0, 3, 0.0, 4, 0.0, 55, 0.0, 1), (0, 5, 0.0, 7, 0.0, 40, 0.0, 1),
+    (0, 3, 0.0, 60, 0.0, 45, 0.0, 1), (0, 1, 0.0, 80, 0.0, 70, 0.0, 1), (0, 6, 0.0, 35, 0.0, 120, 0.1, 1),
+    (0, 4, 0.0, 50, 0.0, 3, 0.0, 1), (0, 2, 0.0, 45, 0.0, 6, 0.0, 1), (0, 5, 0.0, 25, 0.0, 0, 0.0, 1),
+    # Labels and buttons: before links, or among other short blocks.
+    (0, 3, 0.0, 70, 0.0, 3, 1.0, 0), (0, 2, 0.0, 90, 0.0, 2, 1.0, 0), (0, 6, 0.0, 30, 0.0, 4, 1.0, 0),
+    (0, 8, 0.0, 50, 0.0, 5, 1.0, 0), (0, 5, 0.0, 1, 1.0, 2, 1.0, 0), (0, 4, 0.0, 2, 1.0, 3, 0.0, 0),
+    (0, 3, 0.0, 5, 0.0, 4, 0.0, 0), (0, 2, 0.0, 3, 0.0, 0, 0.0, 0), (0, 6, 0.0, 4, 0.0, 6, 0.0, 0),
+    (0, 3, 1.0, 60, 0.0, 50, 0.0, 0), (0, 6, 1.0, 45, 0.0, 70, 0.0, 0), (0, 4, 1.0, 2, 1.0, 80, 0.0, 0),
 ]
 
 
@@ -62,7 +72,7 @@ def train_tree(spark: SparkSession, labelled=LABELLED_BLOCKS) -> tuple:
     rows = spark.createDataFrame([(float(r[-1]), [float(x) for x in r[:-1]]) for r in labelled],
                                  "label DOUBLE, features ARRAY<DOUBLE>")
     # Many bins, so that thresholds lie between neighbouring values.
-    model = DecisionTreeClassifier(maxDepth=4, maxBins=64, seed=42).fit(
+    model = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=42).fit(
         rows.select("label", array_to_vector("features").alias("features")))
 
     def read(node):
