@@ -37,7 +37,7 @@ WORD_SHARES = {
     "es": {"de": 0.060, "la": 0.040, "que": 0.031, "el": 0.030, "en": 0.027, "y": 0.026, "los": 0.016, "a": 0.020},
 }
 MIN_CHARS_COMPARED = 400
-MIN_WORDS_COMPARED = 150
+MIN_WORDS_COMPARED = 90
 MAX_CHARACTER_DISTANCE = 0.25
 # A text without any common word is 0.288 away from the nearest reference.
 MAX_WORD_DISTANCE = 0.265
