@@ -34,10 +34,8 @@ from cartwise.llm.text import whole_text
 END = 2  # closes each document; never part of a pair, so that no pair spans documents
 FIRST_NEW = 1 << 17  # above the ids of any vocabulary used here
 BLOCK_TOKENS = 2_000_000
-ROUNDS = 10
-LEAST_COUNT = 32
-TABLE_BITS = 16
-FREE_SLOT = np.uint64(0xFFFFFFFFFFFFFFFF)  # no pair: ids stay below it
+LEAST_COUNT = 8
+SLOT_BITS = 20
 
 FILE_SCHEMA = """shard INT, first_token LONG, doc_ids ARRAY<LONG>, doc_tokens ARRAY<LONG>,
                  doc_symbols ARRAY<LONG>, pairs BINARY, lengths BINARY, symbols BINARY"""
@@ -64,43 +62,51 @@ class Tokenizer:
                 yield from self.by_piece.encode(group)
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
+def _frequent(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(found, rank): the pairs that occur ``LEAST_COUNT`` times, rarest first, and which of them begins
+    at each position, -1 for none."""
+    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    rank = np.full(len(pairs), -1, dtype=np.int64)
+    # Pairs share slots, so a slot's count is at least that of its pairs; few positions are left to sort.
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    at = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= LEAST_COUNT)
+                        & (symbols[:-1] != END) & (symbols[1:] != END))
+    found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    order = np.argsort(counts, kind="stable")
+    order = order[counts[order] >= LEAST_COUNT]
+    ranks = np.full(len(found), -1, dtype=np.int64)
+    ranks[order] = np.arange(len(order))
+    rank[at] = ranks[which]
+    return found[order], rank
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(pairs, symbols): the grammar's pairs and the ids left after replacing them.
 
-    Which pairs are frequent is judged on every eighth position of the block;
-    the replacement covers all of it and loses nothing.
+    Each pass replaces many pairs at once; where two overlap, the more frequent
+    one goes first.  It ends when no pair is frequent any more.
     """
-    symbols, rules = ids.astype(np.uint32), []
-    for _ in range(ROUNDS):
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        found, counts = np.unique(pairs[::8], return_counts=True)
-        often = (counts >= LEAST_COUNT // 8) & (found >> np.uint64(32) != END) & (found & np.uint64(0xFFFFFFFF) != END)
-        found = found[often][np.argsort(counts[often], kind="stable")]
+    symbols, rules, n_rules = ids.astype(np.uint32), [], 0
+    while len(symbols) > 1:
+        found, rank = _frequent(symbols)
         if not len(found):
             break
-        # A small table finds the pairs; of two in one slot, the more frequent stays.
-        table = np.full(1 << TABLE_BITS, FREE_SLOT, dtype=np.uint64)
-        table[_slot(found)] = found
-        found = np.unique(table[table != FREE_SLOT])
-        names = np.zeros(1 << TABLE_BITS, dtype=np.uint32)
-        names[_slot(found)] = FIRST_NEW + sum(map(len, rules)) + np.arange(len(found))
-        slots = _slot(pairs)
-        at = np.flatnonzero(table[slots] == pairs)
-        if not len(at):
-            break
-        # Where matches overlap, take every other one of the run.
+        beside = np.r_[-1, rank, -1]
+        at = np.flatnonzero((rank >= 0) & (rank >= beside[:-2]) & (rank >= beside[2:]))
+        # Neighbours are now the same pair, as in a run of one id: take every other one.
         begins = np.r_[True, np.diff(at) > 1]
         run_start = at[np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))]
         at = at[(at - run_start) % 2 == 0]
-        symbols[at] = names[slots[at]]
+        # A pair that mostly gave way waits for the next pass; the most frequent one never does.
+        used = 2 * np.bincount(rank[at], minlength=len(found)) >= LEAST_COUNT
+        at = at[used[rank[at]]]
+        names = FIRST_NEW + n_rules + np.cumsum(used) - 1
+        symbols[at] = names[rank[at]]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols = symbols[keep]
+        symbols, found = symbols[keep], found[used]
         rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        n_rules += len(found)
     return (np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32)), symbols
 
 

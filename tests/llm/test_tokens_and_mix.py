@@ -51,6 +51,14 @@ def test_grammar_round_trip_and_random_access():
     assert len(symbols) <= len(ids)
 
 
+def test_grammar_leaves_no_frequent_pair():
+    ids = np.random.default_rng(4).zipf(1.3, 60_000).clip(3, 40_000).astype(np.uint32)
+    ids[::500] = token_files.END
+    pairs, symbols = token_files.compress(np.r_[ids, np.full(5000, 7, np.uint32)])
+    counts = Counter(p for p in zip(symbols.tolist(), symbols[1:].tolist()) if token_files.END not in p)
+    assert len(pairs) and max(counts.values()) < token_files.LEAST_COUNT
+
+
 def test_token_files_read_back_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 500)
     from tokenizers import Tokenizer
