@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.sources.workspace import shared_root
+from cartwise.sources.workspace import new_version_name, shared_root
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,6 +32,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read from there.
+
+    Like :func:`settled`, but columnar and compressed, for tables with long arrays, and
+    with a size that Spark knows.
+    """
+    path = os.path.join(shared_root(df.sparkSession), "cartwise", "steps", new_version_name())
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def short_batches(spark: SparkSession, rows: int = 500) -> None:
     """Let the session hand Python workers ``rows`` rows at a time.
 
