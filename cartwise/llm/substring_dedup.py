@@ -163,7 +163,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     bits = min(63, SPARE_BITS + math.ceil(math.log2(1 + (rows.agg(F.sum("n_words")).first()[0] or 0))))
 
     # Whole copies: all words go, unless another row of the same doc_id is no copy and needs a closer look.
-    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    # Written first, so that Spark can split the rows of a hot digest when they meet it.
+    first = written(rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1"))
     copy = (F.col("doc_id") > F.col("first")) & (F.col("n_words") >= window)
     copies = written(rows.join(first, "digest").groupBy("doc_id").agg(F.min(copy).alias("copy"))
                      .where("copy").select("doc_id"))
@@ -173,12 +175,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     own = rows.where("repeats").join(copies, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("long").alias("key"))
     flagged = written(hits_of(originals, window, bits).unionByName(own)
                       .groupBy("doc_id").agg(F.collect_set("key").alias("hits")))
-    suspects = written(dimension_join(originals, flagged, "doc_id", "inner", salt_cols=["doc_id"]))
+    # Hits and windows grow with the corpus, so they are never broadcast.
+    suspects = written(originals.join(flagged.hint("merge"), "doc_id"))
     found = (suspects.select("doc_id", windows(F.col("text"), F.col("hits"), window, bits).alias("w"))
              .select("doc_id", F.explode(F.arrays_zip("w.a", "w.b")).alias("w")))
     earliest = found.groupBy("w").agg(F.min("doc_id").alias("doc_id"))
     news = written(earliest.groupBy("doc_id").agg(F.collect_list("w.a").alias("new")))
-    judged = (dimension_join(suspects, news, "doc_id", "left", salt_cols=["doc_id"])
+    judged = (suspects.join(news.hint("merge"), "doc_id", "left")
               .select("doc_id", remaining(F.col("text"), F.col("hits"), F.coalesce("new", F.array().cast("array<long>")),
                                           window, bits).alias("r")).select("doc_id", "r.*"))
 

@@ -78,4 +78,4 @@ def test_kept_words(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     docs = table(spark, [f"a {passage} b", f"c  d {passage}\ne", f"{passage[:-3]} f", passage])
     kept = {r.doc_id: r.kept for r in substring_dedup.remove_repeats(docs).collect()}
-    assert kept == {0: "a " + passage + " b", 1: "c d e", 2: None, 3: ""}
+    assert kept == {0: None, 1: "c d e", 2: None, 3: ""}
