@@ -19,6 +19,7 @@ a passage that a third of all documents share burdens no single task.
 from __future__ import annotations
 
 import math
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -33,40 +34,79 @@ WINDOW = 20
 NO_ID = (1 << 63) - 1
 # Bits of an anchor beyond those that number all words: one lookup in some 80,000 hits by chance.
 SPARE_BITS = 13
-BASES = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").split()
+@cache
+def letters(base: int) -> np.ndarray:
+    """A random-looking number for each byte."""
+    from xxhash import xxh64_intdigest
 
+    return np.array([xxh64_intdigest(bytes([b]), base) for b in range(256)], dtype=np.uint64)
 
-def hashes(words: list[bytes]) -> np.ndarray:
-    from xxhash import xxh64_intdigest
 
-    return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+@cache
+def powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2^bits powers of ``base`` and of its inverse, modulo 2^64."""
+    def of(factor: int) -> np.ndarray:
+        factors = np.full(1 << bits, factor, dtype=np.uint64)
+        factors[0] = 1
+        return np.multiply.accumulate(factors)
+
+    return of(base), of(pow(base, -1, 1 << 64))
 
 
-def runs(hashed: np.ndarray, size: int, base: np.uint64 = BASES[0]) -> np.ndarray:
-    """One hash for every run of ``size`` words, by where it starts."""
-    n = max(0, len(hashed) - size + 1)
-    out = np.zeros(n, dtype=np.uint64)
-    for i in range(size):
-        out = out * base + hashed[i:i + n]
-    return out
+class Line:
+    """The words of a text, joined by single spaces, with hashes of runs of them.
+
+    A run's hash is a polynomial of its bytes.  All of them come from one running sum over
+    the line, so their cost doesn't depend on how long the runs are.
+    """
+
+    def __init__(self, text: str):
+        self.line = b" ".join(text.encode("utf-8", "surrogatepass").split())
+        self.data = np.frombuffer(self.line, dtype=np.uint8)
+        spaces = np.flatnonzero(self.data == ord(" "))
+        self.starts = np.concatenate([[0], spaces + 1]) if self.line else spaces
+        self.ends = np.concatenate([spaces, [len(self.line)]]) if self.line else spaces
+        self.sums: dict[int, np.ndarray] = {}
+
+    def runs(self, size: int, base: int = BASES[0]) -> np.ndarray:
+        """One hash for every run of ``size`` words, by the word where it starts."""
+        n = len(self.starts) - size + 1
+        if n <= 0:
+            return np.empty(0, dtype=np.uint64)
+        up, down = powers(base, len(self.line).bit_length())
+        if base not in self.sums:
+            self.sums[base] = np.concatenate([np.zeros(1, dtype=np.uint64),
+                                              np.cumsum(letters(base)[self.data] * up[:len(self.data)])])
+        sums, starts = self.sums[base], self.starts[:n]
+        return (sums[self.ends[size - 1:]] - sums[starts]) * down[starts]
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """True where a sorted array has a value that the place before it hasn't."""
+    return np.concatenate([np.ones(min(1, len(ordered)), dtype=bool), ordered[1:] != ordered[:-1]])
 
 
 def first_places(keys: np.ndarray) -> np.ndarray:
     """True where a value occurs for the first time."""
-    first = np.zeros(len(keys), dtype=bool)
-    first[np.unique(keys, return_index=True)[1]] = True
+    order, first = np.argsort(keys, kind="stable"), np.zeros(len(keys), dtype=bool)
+    first[order[_changes(keys[order])]] = True
     return first
 
 
-def anchors(hashed: np.ndarray, window: int, bits: int) -> np.ndarray:
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different values, sorted; for the short arrays here, faster than ``np.unique``."""
+    ordered = np.sort(keys)
+    return ordered[_changes(ordered)]
+
+
+def anchors(line: Line, window: int, bits: int) -> np.ndarray:
     """Keys of all runs of half a window, as non-negative numbers of ``bits`` bits (63 at most)."""
-    if len(hashed) < window:
+    if len(line.starts) < window:
         return np.empty(0, dtype=np.int64)
-    return (runs(hashed, (window + 1) // 2) >> np.uint64(64 - bits)).astype(np.int64)
+    return (line.runs((window + 1) // 2) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def near_hits(keys: np.ndarray, hits: np.ndarray, window: int) -> np.ndarray:
@@ -81,9 +121,9 @@ def measured(text: Column, window: int) -> Column:
     @F.pandas_udf("n_words LONG, digest STRING, repeats BOOLEAN")
     def measure(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for words in map(words_of, texts):
-            own = runs(hashes(words), window)
-            rows.append((len(words), sha256(b" ".join(words)).hexdigest(), len(np.unique(own)) < len(own)))
+        for line in map(Line, texts):
+            own = line.runs(window)
+            rows.append((len(line.starts), sha256(line.line).hexdigest(), len(distinct(own)) < len(own)))
         return pd.DataFrame(rows, columns=["n_words", "digest", "repeats"])
 
     return measure(text)
@@ -93,7 +133,7 @@ def lookups(text: Column, window: int, bits: int, step: int = 1) -> Column:
     """The distinct anchors of a text that start at every ``step``-th word."""
     @F.pandas_udf("array<long>")
     def look(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(anchors(hashes(words_of(t)), window, bits)[::step]))
+        return texts.map(lambda t: distinct(anchors(Line(t), window, bits)[::step]))
 
     return look(text)
 
@@ -104,10 +144,10 @@ def windows(text: Column, hits: Column, window: int, bits: int) -> Column:
     def find(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, found):
-            hashed = hashes(words_of(text))
-            a, b = (runs(hashed, window, base).view(np.int64) for base in BASES)
+            line = Line(text)
+            a, b = (line.runs(window, base).view(np.int64) for base in BASES)
             if len(a):
-                at = near_hits(anchors(hashed, window, bits), own, window) & first_places(a)
+                at = near_hits(anchors(line, window, bits), own, window) & first_places(a)
                 a, b = a[at], b[at]
             rows.append((a, b))
         return pd.DataFrame(rows, columns=["a", "b"])
@@ -121,12 +161,11 @@ def remaining(text: Column, hits: Column, first: Column, window: int, bits: int)
     def remove(texts: pd.Series, found: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own, new in zip(texts, found, firsts):
-            words = words_of(text)
-            hashed = hashes(words)
-            a = runs(hashed, window).view(np.int64)
+            line = Line(text)
+            words, a = line.line.split(), line.runs(window).view(np.int64)
             gone = np.zeros(len(words) + 1, dtype=np.int64)
             if len(a):
-                repeated = near_hits(anchors(hashed, window, bits), own, window) & ~np.isin(a, new)
+                repeated = near_hits(anchors(line, window, bits), own, window) & ~np.isin(a, new)
                 starts = np.flatnonzero(repeated | ~first_places(a))
                 np.add.at(gone, starts, 1)
                 np.add.at(gone, starts + window, -1)
