@@ -7,7 +7,8 @@ window goes.
 Any window holds one whole block if documents are cut into blocks of half its
 length.  So the blocks of all documents form an index, and every run of that many
 words, at any offset, looks itself up in it.  Hits anchor the search: only the
-windows around them can repeat, and these are compared by 128 bits of hash.
+windows around them can repeat, and these are compared by hashes so long that two in
+the whole corpus agree by chance once in 100 million runs.
 Neighbouring repeats merge into the longest one.
 
 Documents that copy another as a whole are settled beforehand by their digest, and
@@ -139,13 +140,14 @@ def lookups(text: Column, window: int, bits: int, step: int = 1) -> Column:
 
 
 def windows(text: Column, hits: Column, window: int, bits: int) -> Column:
-    """Both hashes of the distinct windows around a text's hits."""
+    """Two hashes of the distinct windows around a text's hits: 64 bits, and as many as make twice ``bits`` in all."""
     @F.pandas_udf("a array<long>, b array<long>")
     def find(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, found):
             line = Line(text)
-            a, b = (line.runs(window, base).view(np.int64) for base in BASES)
+            a, b = (line.runs(window, base) for base in BASES)
+            a, b = a.view(np.int64), (b >> np.uint64(min(63, 128 - 2 * bits))).astype(np.int64)
             if len(a):
                 at = near_hits(anchors(line, window, bits), own, window) & first_places(a)
                 a, b = a[at], b[at]
@@ -214,8 +216,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     own = rows.where("repeats").join(copies, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("long").alias("key"))
     flagged = written(hits_of(originals, window, bits).unionByName(own)
                       .groupBy("doc_id").agg(F.collect_set("key").alias("hits")))
-    # Hits and windows grow with the corpus, so they are never broadcast.
-    suspects = written(originals.join(flagged.hint("merge"), "doc_id"))
+    # Hits and windows grow with the corpus, so they are never broadcast.  The ids alone keep documents
+    # without hits, about half of them, from being shuffled.
+    near = dimension_join(originals, written(flagged.select("doc_id")), "doc_id", "inner", salt_cols=["doc_id"])
+    suspects = written(near.join(flagged.hint("merge"), "doc_id"))
     found = (suspects.select("doc_id", windows(F.col("text"), F.col("hits"), window, bits).alias("w"))
              .select("doc_id", F.explode(F.arrays_zip("w.a", "w.b")).alias("w")))
     earliest = found.groupBy("w").agg(F.min("doc_id").alias("doc_id"))
