@@ -1,8 +1,8 @@
 """The add-on ranker: a pointwise boosted-tree classifier in Spark MLlib.
 
-The candidate category is coded from 0 in ascending order on the training
-period only (the empty string, for unknown, first) and marked nominal, so the
-trees split it by category sets.  The stored model is a ``PipelineModel``:
+The candidate category is coded from 0 in ascending order on all rows of the training
+period (the empty string, for unknown, first), also when the trees are fitted on a sample
+of them, and marked nominal, so the trees split it by category sets.  The stored model is a ``PipelineModel``:
 indexer, assembler and trees, saved together with the ordered feature list
 and the category codes so that scoring never refits anything.
 """
@@ -13,7 +13,7 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +26,21 @@ CODE_COLUMN = "candidate_category_code"
 CODED_FEATURES = [CODE_COLUMN if c == "candidate_category" else c for c in FEATURE_COLUMNS]
 
 
-def category_indexer() -> StringIndexer:
-    """Zero-based category codes in ascending code-point order; unseen codes kept apart."""
-    return StringIndexer(inputCol="candidate_category", outputCol=CODE_COLUMN,
-                         stringOrderType="alphabetAsc", handleInvalid="keep")
+def categories(train_rows: DataFrame) -> list[str]:
+    """The distinct categories in ascending code-point order; their positions are the codes.
+
+    Cleaned rows hold at most the four known categories and the empty string.
+    """
+    return sorted(r[0] for r in train_rows.select("candidate_category").distinct().collect())
+
+
+def codes_table(spark: SparkSession, labels: list[str]) -> DataFrame:
+    return spark.createDataFrame([(c, i) for i, c in enumerate(labels)], "category STRING, code INT")
 
 
 def category_codes(train_rows: DataFrame) -> DataFrame:
     """The fitted codes as a table (category, code)."""
-    labels = category_indexer().fit(train_rows.select("candidate_category")).labelsArray[0]
-    spark = train_rows.sparkSession
-    return spark.createDataFrame([(c, i) for i, c in enumerate(labels)],
-                                 "category STRING, code INT")
+    return codes_table(train_rows.sparkSession, categories(train_rows))
 
 
 def feature_rows(rows: DataFrame, codes: DataFrame, cutoff) -> DataFrame:
@@ -58,9 +61,13 @@ def feature_rows(rows: DataFrame, codes: DataFrame, cutoff) -> DataFrame:
         "label")
 
 
-def ranker_estimator(trees: int = 100, depth: int = 6, rate: float = 0.1,
-                    seed: int = 42) -> Pipeline:
-    """Indexer, assembler and a GBT classifier with no class weights or early stopping."""
+def ranker_estimator(labels: list[str], trees: int = 100, depth: int = 6, rate: float = 0.1,
+                     seed: int = 42) -> Pipeline:
+    """Indexer, assembler and a GBT classifier with no class weights or early stopping.
+
+    ``labels`` are the categories in the order of their codes; others are kept apart.
+    """
+    indexer = StringIndexerModel.from_labels(labels, "candidate_category", CODE_COLUMN, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=CODED_FEATURES, outputCol="features",
                                 handleInvalid="keep")
     # Trees of depth 6 are small enough to ship to every task, so node ids are
@@ -69,19 +76,20 @@ def ranker_estimator(trees: int = 100, depth: int = 6, rate: float = 0.1,
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees,
                         maxDepth=depth, stepSize=rate, seed=seed,
                         cacheNodeIds=False, checkpointInterval=10)
-    return Pipeline(stages=[category_indexer(), assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
-def train_ranker(train_rows: DataFrame, trees: int = 100, depth: int = 6,
-                 rate: float = 0.1, seed: int = 42) -> PipelineModel:
-    """Fit the ranker on training-period rows."""
+def train_ranker(train_rows: DataFrame, trees: int = 100, depth: int = 6, rate: float = 0.1,
+                 seed: int = 42, labels: list[str] | None = None) -> PipelineModel:
+    """Fit the ranker on training-period rows.
+
+    If these are a sample, ``labels`` holds the :func:`categories` of all rows of the period.
+    Boosting makes one short pass over its input per level of every tree, so the rows
+    should be read from a stored table with about as many partitions as there are cores.
+    """
     data = train_rows.select(*FEATURE_COLUMNS, F.col("label").cast("double").alias("label"))
-    # Boosting makes one pass per tree level over its cached input, so the
-    # input must span every core; a small table may arrive in one partition.
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
-    return ranker_estimator(trees, depth, rate, seed).fit(data)
+    return ranker_estimator(categories(train_rows) if labels is None else labels,
+                            trees, depth, rate, seed).fit(data)
 
 
 def score_candidates(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -115,8 +123,7 @@ def save_ranker(model: PipelineModel, folder: str) -> str:
                           "position INT, feature STRING") \
         .coalesce(1).write.json(os.path.join(path, "feature_list"))
     labels = model.stages[0].labelsArray[0]
-    spark.createDataFrame([(c, i) for i, c in enumerate(labels)], "category STRING, code INT") \
-        .coalesce(1).write.json(os.path.join(path, "category_codes"))
+    codes_table(spark, labels).coalesce(1).write.json(os.path.join(path, "category_codes"))
     spark.range(1).coalesce(1).write.parquet(os.path.join(path, COMMIT_MARKER))
     return path
 

@@ -58,13 +58,14 @@ def preferred_sample(items: DataFrame, group: list[str], prefer: Column, weight:
 
 
 def cumulative_intervals(df: DataFrame, pool: list[str], order: str, weight: Column,
-                         buckets: int = 1024) -> DataFrame:
+                         buckets: int = 1024, ties: tuple[str, ...] = ()) -> DataFrame:
     """Each row's cumulative-weight interval [lo, hi) in its pool, scaled to [0, 1).
 
     Running sums are exact decimals.  They are computed in two levels: totals
     per pool and block of ``order`` values (a small table), accumulated over
     blocks, plus a running sum within each block, so no task orders a whole
-    pool.  Rows of zero weight own an empty interval.
+    pool.  Rows of zero weight own an empty interval.  ``ties`` order rows that
+    share a value of ``order``.
     """
     o = F.col(order)
     w = df.withColumn("_w", weight.cast(WEIGHT))
@@ -80,7 +81,7 @@ def cumulative_intervals(df: DataFrame, pool: list[str], order: str, weight: Col
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_bw").over(
         Window.partitionBy(*pool).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0).cast(WEIGHT))).withColumn("_total", F.sum("_bw").over(Window.partitionBy(*pool)))
-    inner = F.sum("_w").over(Window.partitionBy(*pool, "_blk").orderBy(o)
+    inner = F.sum("_w").over(Window.partitionBy(*pool, "_blk").orderBy(o, *ties)
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w = w.withColumn("_cum", inner).join(blocks.drop("_bw"), [*pool, "_blk"])
     hi = F.col("_before") + F.col("_cum")

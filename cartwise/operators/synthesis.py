@@ -3,11 +3,15 @@
 ``synthesize_table`` makes n keyed rows; ``synthesize_children`` makes a
 random number of child rows per parent row.  Every value is a function of
 a keyed draw (:mod:`cartwise.functions.draws`), so a table of any size is
-made in parallel, identically on every run, with no data on the driver.
+made in parallel, identically on every run, with no data on the driver.  Specifications
+fitted from data (weights of values, ranges per group) stay tables and are joined
+to the draws, so the number of distinct values is not limited.
 
 Specifications:
 
 * :class:`Categorical` - a value drawn by weight (inverse CDF of one draw).
+* :class:`Fitted` - a value drawn from a table of values and their shares.
+* :class:`FittedRange` - a uniform number whose bounds per value of another column are a table.
 * :class:`UniformBy` - a uniform number whose bounds depend on another column.
 * :class:`HourWeightedTime` - a uniform day, an hour drawn by weight, a uniform second.
 * :class:`BetaOrder` - Beta(a, b) for whole a, b: the a-th smallest of a + b - 1 uniforms.
@@ -21,7 +25,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.functions.draws import keyed_uniform
+from cartwise.functions.draws import keyed_hash, keyed_uniform
+from cartwise.operators.joins import dimension_join
+from cartwise.operators.sampling import cumulative_intervals, pick_by_interval
 
 SEED = 42
 
@@ -36,6 +42,21 @@ class Categorical:
     per: dict = field(default_factory=dict)
 
 
+@dataclass
+class Fitted:
+    name: str
+    intervals: DataFrame        # of :func:`value_intervals`, written to a table
+    by: str | None = None       # the column whose values the intervals are kept for
+
+
+@dataclass
+class FittedRange:
+    name: str
+    ranges: DataFrame           # of :func:`value_ranges`, written to a table
+    by: str
+    places: int = 2
+
+
 @dataclass
 class UniformBy:
     name: str
@@ -129,6 +150,36 @@ def spec_column(spec, key: str, seed: int, salt: str) -> Column:
     raise TypeError(f"unknown column specification {spec!r}")
 
 
+def value_intervals(df: DataFrame, value: Column, by: Column | None = None) -> DataFrame:
+    """(by, value, lo, hi): each value's interval in [0, 1), as wide as its share of the rows with the same ``by``."""
+    by = F.lit(0) if by is None else by
+    counts = df.groupBy(by.alias("by"), value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.withColumn("order", keyed_hash(SEED, "value", F.col("value").cast("string")))
+    return cumulative_intervals(ordered, ["by"], "order", F.col("n"), ties=("value",)).select("by", "value", "lo", "hi")
+
+
+def value_ranges(df: DataFrame, by: Column, value: str) -> DataFrame:
+    """(by, low, high): the smallest and largest ``value`` of each group."""
+    return df.groupBy(by.alias("by")).agg(F.min(value).cast("double").alias("low"), F.max(value).cast("double").alias("high"))
+
+
+def add_column(df: DataFrame, spec, key: str, seed: int, salt: str) -> DataFrame:
+    """``df`` with the column that a specification produces for rows keyed by ``key``."""
+    draw = keyed_uniform(seed, f"{salt}:{spec.name}", key)
+    if isinstance(spec, Fitted):
+        by = F.lit(0) if spec.by is None else F.col(spec.by)
+        cells = max(1, spec.intervals.count())
+        table = spec.intervals.withColumnsRenamed({"by": "_by", "value": spec.name})
+        return (pick_by_interval(df.withColumns({"u": draw, "_by": by}), table, ["_by"], cells)
+                .select(*df.columns, spec.name))
+    if isinstance(spec, FittedRange):
+        ranges = spec.ranges.withColumnRenamed("by", spec.by)
+        return (dimension_join(df, ranges, spec.by, "left", salt_cols=[key])
+                .withColumn(spec.name, F.round(F.col("low") + draw * (F.col("high") - F.col("low")), spec.places))
+                .select(*df.columns, spec.name))
+    return df.withColumn(spec.name, spec_column(spec, key, seed, salt))
+
+
 def synthesize_table(spark: SparkSession, n: int, columns: list, key: str = "row_id",
                      seed: int = SEED, salt: str = "table", first_id: int = 0) -> DataFrame:
     """n rows keyed ``first_id`` .. ``first_id + n - 1``, one column per specification.
@@ -137,7 +188,7 @@ def synthesize_table(spark: SparkSession, n: int, columns: list, key: str = "row
     """
     df = spark.range(first_id, first_id + n).withColumnRenamed("id", key)
     for spec in columns:
-        df = df.withColumn(spec.name, spec_column(spec, key, seed, salt))
+        df = add_column(df, spec, key, seed, salt)
     return df
 
 
@@ -158,5 +209,5 @@ def synthesize_children(parents: DataFrame, parent_key: str, size: tuple[int, in
     kids = parents.withColumn("_pos", F.explode(F.sequence(F.lit(1), n.cast("int"))))
     kids = kids.withColumn(child_key, F.col(parent_key) * F.lit(stride) + F.col("_pos")).drop("_pos")
     for spec in columns:
-        kids = kids.withColumn(spec.name, spec_column(spec, child_key, seed, salt))
+        kids = add_column(kids, spec, child_key, seed, salt)
     return kids

@@ -86,7 +86,11 @@ def fitting_rows(mk: Marketplace, fit_rows: int = FIT_ROWS, until: int | None =
 
 
 def fit_ranker(mk: Marketplace, fit_rows: int = FIT_ROWS, until: int | None = None) -> PipelineModel:
-    return ML.train_ranker(fitting_rows(mk, fit_rows, until), TREES, DEPTH, RATE, SEED)
+    """Fit on a sample written once, in one partition per core; category codes cover all rows before ``until``."""
+    path = W.publish(fitting_rows(mk, fit_rows, until).repartition(mk.spark.sparkContext.defaultParallelism),
+                     mk.output_path("fitting_rows"))
+    labels = ML.categories(mk.training.where(~is_test(mk.cutoff if until is None else until)))
+    return ML.train_ranker(mk.spark.read.parquet(path), TREES, DEPTH, RATE, SEED, labels)
 
 
 def fit_and_store(mk: Marketplace) -> str:

@@ -10,28 +10,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions.cleaning import category_or_empty, clean_text, known_veg_flag
 from cartwise.operators import synthesis as Y
+from cartwise.operators.joins import dimension_join
 from cartwise.plans.context import Marketplace
 from cartwise.sources import workspace as W
 
 MISSING = "unknown"
 
 
-def _weights(df: DataFrame, col) -> tuple[list, list[float]]:
-    """Values of ``col`` and their row counts (nulls read as 'unknown'), in value order."""
-    rows = (df.select(F.coalesce(col, F.lit(MISSING)).alias("v")).groupBy("v").count()
-            .orderBy("v").collect())
-    return [r["v"] for r in rows], [float(r["count"]) for r in rows]
+def _known(col: Column) -> Column:
+    return F.coalesce(col, F.lit(MISSING))
 
 
-def _ranges(df: DataFrame, by, value: str) -> dict:
-    rows = (df.select(F.coalesce(by, F.lit(MISSING)).alias("k"), F.col(value))
-            .groupBy("k").agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect())
-    return {r["k"]: (r["lo"], r["hi"]) for r in rows if r["lo"] is not None}
+def _stored(mk: Marketplace, name: str, fitted: DataFrame) -> DataFrame:
+    """A fitted table, written once so that the joins that use it know its size."""
+    return mk.spark.read.parquet(W.publish(fitted, os.path.join(mk.output_path("synthetic"), "fitted", name)))
+
+
+def _mix(mk: Marketplace, table: str, df: DataFrame, column: str, value: Column, by: str | None = None) -> Y.Fitted:
+    """The shares of a column's values, nulls read as 'unknown'."""
+    intervals = Y.value_intervals(df, _known(value), None if by is None else F.col(by))
+    return Y.Fitted(column, _stored(mk, f"{table}-{column}", intervals), by)
+
+
+def _range(mk: Marketplace, table: str, df: DataFrame, column: str, by: str) -> Y.FittedRange:
+    return Y.FittedRange(column, _stored(mk, f"{table}-{column}", Y.value_ranges(df, F.col(by), column)), by)
 
 
 def _hour_weights(df: DataFrame, ts: str) -> list[float]:
@@ -40,31 +47,24 @@ def _hour_weights(df: DataFrame, ts: str) -> list[float]:
     return [counts.get(h, 0.0) for h in range(24)]
 
 
-def diner_specs(diners: DataFrame) -> tuple[int, list]:
-    """Row count and column specifications fitted from a diners table."""
-    seg = clean_text("budget_segment")
-    segs, seg_w = _weights(diners, seg)
-    cities, city_w = _weights(diners, clean_text("city"))
-    prefs, pref_w = _weights(diners, clean_text("veg_preference"))
-    keyed = diners.withColumn("_seg", F.coalesce(seg, F.lit(MISSING)))
+def diner_specs(mk: Marketplace) -> tuple[int, list]:
+    """Row count and column specifications fitted from the diners feed."""
+    diners = mk.diners.withColumn("budget_segment", _known(clean_text("budget_segment")))
     stats = diners.agg(F.count(F.lit(1)).alias("n"), F.min("signup_date").alias("lo"),
                        F.max("signup_date").alias("hi")).first()
     lo, hi = stats["lo"], stats["hi"]
     days = max(1, (hi - lo).days + 1) if lo is not None else 1
     start = (lo.replace(hour=0, minute=0, second=0, microsecond=0).isoformat(sep=" ")
              if lo is not None else "2000-01-01 00:00:00")
-    specs = [
-        Y.Categorical("budget_segment", segs, seg_w),
-        Y.Categorical("city", cities, city_w),
+    return stats["n"], [
+        _mix(mk, "diners", diners, "budget_segment", F.col("budget_segment")),
+        _mix(mk, "diners", diners, "city", clean_text("city")),
         Y.HourWeightedTime("signup_date", start, days, _hour_weights(diners, "signup_date")),
         Y.Constant("total_orders", 0, "bigint"),
-        Y.UniformBy("avg_order_value", _ranges(keyed, F.col("_seg"), "avg_order_value"),
-                    by="budget_segment"),
-        Y.UniformBy("order_frequency", _ranges(keyed, F.col("_seg"), "order_frequency"),
-                    by="budget_segment"),
-        Y.Categorical("veg_preference", prefs, pref_w),
+        _range(mk, "diners", diners, "avg_order_value", "budget_segment"),
+        _range(mk, "diners", diners, "order_frequency", "budget_segment"),
+        _mix(mk, "diners", diners, "veg_preference", clean_text("veg_preference")),
     ]
-    return stats["n"], specs
 
 
 def synthesize_diners(spark: SparkSession, base: str) -> DataFrame:
@@ -73,19 +73,16 @@ def synthesize_diners(spark: SparkSession, base: str) -> DataFrame:
     A restaurants stand-in of the catalogue's size is published beside it.
     """
     mk = Marketplace(spark, base)
-    n, specs = diner_specs(mk.diners)
+    n, specs = diner_specs(mk)
     diners = Y.synthesize_table(spark, n, specs, key="user_id", salt="diners",
                                 first_id=100_000_000)
     rest = mk.restaurants
     r_n = rest.count()
-    tiers, tier_w = _weights(rest, clean_text("price_range"))
-    cuisines, cuisine_w = _weights(rest, F.col("cuisine_type"))
-    cities, city_w = _weights(rest, clean_text("city"))
     chain = rest.agg(F.avg("is_chain").alias("p")).first()["p"] or 0.0
     r_specs = [
-        Y.Categorical("city", cities, city_w),
-        Y.Categorical("cuisine_type", cuisines, cuisine_w),
-        Y.Categorical("price_range", tiers, tier_w),
+        _mix(mk, "restaurants", rest, "city", clean_text("city")),
+        _mix(mk, "restaurants", rest, "cuisine_type", F.col("cuisine_type")),
+        _mix(mk, "restaurants", rest, "price_range", clean_text("price_range")),
         Y.UniformBy("rating", {None: (3.0, 4.8)}, places=1),
         Y.Categorical("is_chain", [1, 0], [chain, 1.0 - chain]),
     ]
@@ -107,33 +104,27 @@ def synthesize_menus(spark: SparkSession, base: str) -> DataFrame:
     tier and category; popularity is Beta(2, 5).
     """
     mk = Marketplace(spark, base)
-    menu = mk.menu_items.join(
-        mk.restaurants.select("restaurant_id", clean_text("price_range").alias("_tier")),
-        "restaurant_id", "left").withColumn("_cat", category_or_empty("category"))
+    tiers = mk.restaurants.select("restaurant_id", _known(clean_text("price_range")).alias("_tier"))
+    menu = dimension_join(mk.menu_items, tiers, "restaurant_id", "left").select(
+        "price", category_or_empty("category").alias("category"), known_veg_flag("veg_or_nonveg").alias("_veg"),
+        F.concat_ws("|", _known(F.col("_tier")), category_or_empty("category")).alias("_tc"))
+    # One row: the span of menu sizes and of all prices.
     sizes = mk.menu_items.groupBy("restaurant_id").count().agg(
         F.min("count").alias("lo"), F.max("count").alias("hi")).first()
-    cats, cat_w = _weights(menu, F.col("_cat"))
-    veg_per = {}
-    for c in cats:
-        vals, wts = _weights(menu.where(F.col("_cat") == c), known_veg_flag("veg_or_nonveg"))
-        veg_per[c] = (vals, wts)
-    priced = menu.withColumn("_tc", F.concat_ws("|", F.coalesce("_tier", F.lit(MISSING)), "_cat"))
-    price_ranges = _ranges(priced, F.col("_tc"), "price")
-    all_prices = menu.agg(F.min("price").alias("lo"), F.max("price").alias("hi")).first()
-    price_ranges[None] = (all_prices["lo"], all_prices["hi"])
-    parents = mk.restaurants.select(
-        "restaurant_id", F.coalesce(clean_text("price_range"), F.lit(MISSING)).alias("_tier"))
+    low, high = menu.agg(F.min("price"), F.max("price")).first()
     specs = [
-        Y.Categorical("category", cats, cat_w),
-        Y.Categorical("veg_or_nonveg", ["veg"], [1.0], by="category", per=veg_per),
+        _mix(mk, "menu_items", menu, "category", F.col("category")),
+        _mix(mk, "menu_items", menu, "veg_or_nonveg", F.col("_veg"), by="category"),
     ]
-    kids = Y.synthesize_children(parents, "restaurant_id", (sizes["lo"], sizes["hi"]), specs,
+    kids = Y.synthesize_children(tiers, "restaurant_id", (sizes["lo"], sizes["hi"]), specs,
                                  child_key="item_id", salt="menus")
+    # A pair of tier and category that no menu has takes any price.
+    rest = [_range(mk, "menu_items", menu, "price", "_tc"), Y.UniformBy("_any", {None: (low, high)}),
+            Y.BetaOrder("popularity_score")]
     kids = kids.withColumn("_tc", F.concat_ws("|", "_tier", "category"))
-    kids = kids.withColumn("price", Y.spec_column(
-        Y.UniformBy("price", price_ranges, by="_tc"), "item_id", Y.SEED, "menus"))
-    kids = kids.withColumn("popularity_score", Y.spec_column(
-        Y.BetaOrder("popularity_score"), "item_id", Y.SEED, "menus"))
+    for spec in rest:
+        kids = Y.add_column(kids, spec, "item_id", Y.SEED, "menus")
+    kids = kids.withColumn("price", F.coalesce("price", "_any"))
     out = kids.select("item_id", "restaurant_id", F.concat(F.lit("item "), F.col("item_id"))
                       .alias("item_name"), "category", "veg_or_nonveg", "price",
                       "popularity_score")

@@ -130,3 +130,17 @@ def test_retraining_backtest_covers_every_test_snapshot(spark, monkeypatch, tmp_
     # Each month after the first also learns from all test months before it.
     fitted_on = [m["n_train_snapshots"] for m in months]
     assert [b - a for a, b in zip(fitted_on, fitted_on[1:])] == [m["n_snapshots"] for m in months[:-1]]
+
+
+def test_codes_cover_categories_that_a_sample_misses(spark, tmp_path):
+    """The ranker fitted on a sample codes categories as ``category_codes`` does on all training rows."""
+    rows = spark.range(400).selectExpr(
+        "CAST(id % 7 AS DOUBLE) cart_value", "id % 2 + 1 cart_item_count", "0 has_drink", "0 has_dessert", "12 hour_of_day",
+        "1 weekday", "CAST(id % 11 AS DOUBLE) candidate_price", "0.5D candidate_popularity", "1 matches_user_veg_pref",
+        "CASE WHEN id = 0 THEN 'dessert' WHEN id % 2 = 0 THEN 'drink' ELSE 'side' END candidate_category",
+        "CAST(id % 2 AS INT) label", "id")
+    model = ML.train_ranker(rows.where("id > 0"), trees=2, depth=2, labels=ML.categories(rows))
+    _, _, codes = ML.load_ranker(spark, ML.save_ranker(model, str(tmp_path)))
+    assert codes.collect() and set(codes.collect()) == set(ML.category_codes(rows).collect())
+    scores = {r.candidate_category: r.pred_prob for r in ML.score_candidates(model, rows).collect()}
+    assert scores["side"] > 0.5 > scores["drink"]

@@ -51,3 +51,20 @@ def test_stand_in_tables_match_their_feeds(spark):
     got = menus.groupBy("restaurant_id").count().agg(F.min("count"), F.max("count")).first()
     assert lo <= got[0] <= got[1] <= hi
     assert menus.where(F.col("popularity_score").between(0, 1)).count() == menus.count()
+
+
+def test_fitted_values_follow_their_shares(spark):
+    """Thousands of distinct values, per group, are drawn from a table and keep their shares."""
+    rows = spark.range(40000).selectExpr(
+        "CAST(id % 2 AS STRING) g", "CASE WHEN id % 4 < 2 THEN 'often' ELSE concat('v', id % 4000) END v", "id % 100 x")
+    mix = Y.value_intervals(rows, F.col("v"), F.col("g")).checkpoint()
+    ranges = Y.value_ranges(rows, F.col("g"), "x").checkpoint()
+    made = Y.synthesize_table(spark, 20000, [Y.Categorical("g", ["0", "1"], [1, 1]), Y.Fitted("v", mix, by="g"),
+                                             Y.FittedRange("x", ranges, by="g")])
+    assert made.columns == ["row_id", "g", "v", "x"] and made.count() == 20000
+    for g, total, often, low, high in made.groupBy("g").agg(
+            F.count("*"), F.count_if(F.col("v") == "often"), F.min("x"), F.max("x")).collect():
+        assert often / total == pytest.approx(0.5, abs=0.02)
+        assert int(g) <= low < high <= 98 + int(g)
+    assert made.join(rows, ["g", "v"], "left_anti").count() == 0
+    assert made.select("v").distinct().count() > 1500
