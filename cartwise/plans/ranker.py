@@ -23,15 +23,17 @@ from cartwise.functions.cleaning import preference_match
 from cartwise.functions.draws import keyed_uniform
 from cartwise.functions.timefn import epoch_micros
 from cartwise.operators import baskets as B
+from cartwise.operators import calibration as P
 from cartwise.operators import candidates as C
 from cartwise.operators import cohorts as K
 from cartwise.operators import metrics as M
 from cartwise.operators import model as ML
 from cartwise.operators import replay as R
 from cartwise.operators import segments as G
-from cartwise.operators.ranking import recommend_top_k
+from cartwise.operators.ranking import recommend_top_k, spread_top_k
 from cartwise.operators.quantiles import percentile_summary
-from cartwise.operators.splits import is_test, wall_clock
+from cartwise.operators.resampling import mean_intervals
+from cartwise.operators.splits import is_test, snapshot_cutoff, wall_clock
 from cartwise.plans import evaluation as E
 from cartwise.plans.context import Marketplace
 from cartwise.sources import workspace as W
@@ -190,17 +192,75 @@ def evaluate_rankers_whole_menu(spark: SparkSession, base: str) -> DataFrame:
     return M.lift_table(M.ranking_metrics(ML.score_candidates(model, pool), BOTH, K_TOP))
 
 
-def checkout_recommendations(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
-    """The model's top k add-ons from the whole menu for every order as it stands at checkout."""
-    mk = Marketplace(spark, base)
+def scored_checkout_carts(mk: Marketplace) -> DataFrame:
+    """The whole menu for every order as it stands at checkout, scored by the stored ranker."""
     _, model = restored_model(mk)
     carts = B.checkout_carts(mk.food_orders, mk.order_lines, mk.menu_items, mk.diners)
     pool = C.candidate_pool(carts, mk.menu_items).withColumn(
         "matches_user_veg_pref", preference_match("veg_preference", "_item_veg"))
-    top = recommend_top_k(ML.score_candidates(model, pool), SCORE, k, extra=[SCORE])
+    return ML.score_candidates(model, pool)
+
+
+def checkout_recommendations(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
+    """The model's top k add-ons from the whole menu for every order as it stands at checkout."""
+    top = recommend_top_k(scored_checkout_carts(Marketplace(spark, base)), SCORE, k, extra=[SCORE])
     return top.select(F.col("snapshot_id").alias("order_id"), "rank", "candidate_item_id", SCORE)
 
 
+def diverse_checkout_recommendations(spark: SparkSession, base: str, k: int = K_TOP) -> DataFrame:
+    """Likely add-ons at checkout, spread over the menu's categories.
+
+    Every candidate placed halves the score of the others in its category, so a cart is not shown ten drinks.
+    """
+    top = spread_top_k(scored_checkout_carts(Marketplace(spark, base)), SCORE, "candidate_category", k)
+    return top.select("order_id", F.col("rank").cast("int").alias("rank"), "candidate_item_id",
+                      "candidate_category", SCORE, "score")
+
+
+def segment_show_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """From which purchase probability an add-on is worth showing, per cart-value segment.
+
+    The earlier half of the test snapshots turns scores into probabilities and picks the
+    thresholds, the later half judges them.  Calibration and thresholds are stored beside the results.
+    """
+    mk = Marketplace(spark, base)
+    path, model = restored_model(mk)
+    middle, value = snapshot_cutoff(mk.test_headers, 0.5), G.value_threshold(mk.test_headers)
+    segment = F.when(F.col("cart_value") >= F.lit(value), F.lit(G.HIGH)).otherwise(F.lit(G.LOW)).alias("segment")
+    judging = F.coalesce(is_test(middle), F.lit(False)).alias("judging")
+    pool = C.label_candidates(C.candidate_pool(mk.snapshots.where(is_test(mk.cutoff)), mk.menu_items))
+    folder = os.path.join(mk.output_path("show_thresholds"), os.path.basename(path))
+    # All that follows needs only how many rows have each score, and how many of them were bought.
+    counts = W.materialize(spark, os.path.join(folder, "scores"), lambda: ML.score_candidates(model, pool).groupBy(
+        segment, judging, F.col(SCORE).alias("score")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_bought")))
+    tuning = counts.where("NOT judging")
+    if tuning.isEmpty():
+        return spark.createDataFrame([], "segment STRING, threshold DOUBLE, n_snapshots LONG, bought_share DOUBLE, "
+                                         "mean_probability DOUBLE, shown_per_snapshot DOUBLE, precision DOUBLE, recall DOUBLE")
+    calibration = P.fit_calibration(tuning.groupBy("score").agg(F.sum("n").alias("n"), F.sum("n_bought").alias("n_bought")))
+    calibration.write().save(os.path.join(folder, "calibration", W.new_version_name()))
+    thresholds = spark.read.parquet(W.publish(P.best_thresholds(calibration.transform(tuning), "segment"),
+                                              os.path.join(folder, "thresholds")))
+    sizes = mk.test_headers.where(is_test(middle)).groupBy(segment).agg(F.count(F.lit(1)).alias("n_snapshots"))
+    results = P.shown_results(calibration.transform(counts.where("judging")), thresholds, "segment")
+    return results.join(sizes, "segment").select(
+        "segment", "threshold", "n_snapshots", "bought_share", "mean_probability",
+        (F.col("n_shown") / F.col("n_snapshots")).alias("shown_per_snapshot"), "precision", "recall")
+
+
+def lift_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """The model's lift over popularity per business metric, with the range that other orders would put it in."""
+    mk = Marketplace(spark, base)
+    both = spark.read.parquet(W.publish(both_rankings(mk, ("order_id",)), mk.output_path("both_rankings")))
+    gains = {metric: F.col(f"model.{part}") - F.col(f"baseline.{part}") for metric, part in zip(
+        M.METRICS, ["precision_at_k", "recall_at_k", "any_hit", "hit_revenue", "n_hits"])}
+    n_orders = both.select("order_id").distinct().count()
+    return M.lift_table(both).join(mean_intervals(both, gains), "metric").select(
+        "metric", "lift", F.col("low").alias("lift_low"), F.col("high").alias("lift_high"),
+        F.lit(n_orders).cast("long").alias("n_orders"))
+
+
 def segment_report(spark: SparkSession, base: str) -> DataFrame:
     """Per cart-value segment: the model's precision, acceptance and order value."""
     mk = Marketplace(spark, base)
