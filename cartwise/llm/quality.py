@@ -29,12 +29,21 @@ CHARACTER_SHARES = {
     "fr": (0.775, 0.025, 0.005, 0.165, 0.030),
     "es": (0.780, 0.025, 0.005, 0.165, 0.025),
 }
-# Share of all words that the commonest words of each language make up.
+# Share of all words that the commonest words of each language make up.  Prose in a language that is not listed
+# is taken for a list of words from 90 words on.
 WORD_SHARES = {
     "en": {"the": 0.060, "of": 0.032, "and": 0.028, "to": 0.026, "a": 0.022, "in": 0.021, "is": 0.011, "that": 0.010},
     "de": {"der": 0.034, "die": 0.033, "und": 0.029, "in": 0.017, "den": 0.012, "das": 0.011, "zu": 0.010, "von": 0.010},
     "fr": {"de": 0.050, "la": 0.030, "le": 0.026, "et": 0.024, "les": 0.020, "des": 0.018, "en": 0.015, "un": 0.012},
     "es": {"de": 0.060, "la": 0.040, "que": 0.031, "el": 0.030, "en": 0.027, "y": 0.026, "los": 0.016, "a": 0.020},
+    "it": {"di": 0.035, "e": 0.030, "che": 0.023, "la": 0.021, "il": 0.020, "un": 0.015, "a": 0.015, "in": 0.014,
+           "per": 0.012, "non": 0.012},
+    "pt": {"de": 0.045, "a": 0.033, "o": 0.030, "e": 0.030, "que": 0.027, "do": 0.017, "da": 0.016, "em": 0.014},
+    "nl": {"de": 0.050, "van": 0.026, "het": 0.025, "een": 0.024, "en": 0.023, "in": 0.019, "is": 0.012, "dat": 0.012},
+    "pl": {"w": 0.030, "i": 0.028, "na": 0.018, "z": 0.018, "się": 0.018, "nie": 0.017, "do": 0.012, "to": 0.011,
+           "że": 0.011},
+    "ru": {"и": 0.038, "в": 0.031, "не": 0.018, "на": 0.017, "что": 0.013, "я": 0.012, "с": 0.012, "он": 0.011,
+           "как": 0.008},
 }
 MIN_CHARS_COMPARED = 400
 MIN_WORDS_COMPARED = 90
