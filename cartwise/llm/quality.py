@@ -148,7 +148,14 @@ def judge(docs: DataFrame) -> DataFrame:
             [F.greatest(F.get(p, F.lit(i)), F.lit(0.0)) for i in range(len(shares) + 1)],
             [*shares.values(), 1 - sum(shares.values())]))
 
-    near = F.least(*[by_words(shares) for shares in WORD_SHARES.values()])
+    def nearest(languages: list[dict[str, float]], so_far: Column) -> Column:
+        """The distance from the first language that is near enough, or from the nearest of all."""
+        if not languages:
+            return so_far
+        return _named(F.least(so_far, by_words(languages[0])), lambda d: F.when(
+            d <= MAX_WORD_DISTANCE, d).otherwise(nearest(languages[1:], d)))
+
+    near = nearest(list(WORD_SHARES.values()), F.lit(1.0))
     out = m.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.when(F.col("n_chars") >= MIN_CHARS_COMPARED, by_class).alias("character_distance"),
