@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -17,6 +18,8 @@ def _norm(v):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())  # DuckDB hands dates over as timestamps
     if isinstance(v, np.generic):
         return v.item()
     if v is pd.NaT:
