@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartwise.llm.pieces import PieceEncoder
+from cartwise.llm.text import whole_text
 
 
 def byte_characters() -> str:
@@ -58,14 +59,14 @@ def encoder(vocabulary: list[bytes]) -> PieceEncoder:
 
 
 def encoded(text: Column, vocabulary: list[bytes]) -> Column:
-    """The text's token ids as little-endian unsigned 32-bit integers; empty for an empty text."""
+    """The text's token ids as little-endian unsigned 32-bit integers; empty for a null or empty text."""
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = encoder(vocabulary)
         for texts in batches:
             yield pd.Series(list(codec.encode(texts)), dtype=object)
 
-    return encode(text)
+    return encode(whole_text(text))
 
 
 def decoded(ids: Column, vocabulary: list[bytes]) -> Column:

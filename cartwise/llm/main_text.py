@@ -4,12 +4,14 @@ Kohlschuetter et al. (2010), "Boilerplate detection using shallow text
 features": a page is cut into blocks at every tag that is not inline, and a decision
 tree judges each block by its number of words and its link density, and by those of
 its neighbours.  The tree also sees whether the block stands in an element
-that holds the article or in one for menus, adverts and the like.  It is trained on a
-small labelled table.
+that holds the article or in one for menus, adverts and the like; only neighbours in the
+same kind of place count.  It is trained on a small labelled table, in which a linked headline or
+paragraph next to prose belongs to the article and a run of links does not.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -18,6 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.text import whole_text
+
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q
 ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -48,7 +52,15 @@ LABELLED_BLOCKS = [
     (1, 12, 0.4, 50, 0.0, 40, 0.0, 1), (1, 25, 0.0, 30, 0.0, 12, 0.2, 1), (1, 4, 0.0, 0, 0.0, 0, 0.0, 1),
     (1, 60, 0.0, 30, 0.0, 1, 1.0, 1), (1, 7, 0.0, 1, 1.0, 60, 0.0, 1), (1, 3, 0.0, 40, 0.0, 2, 1.0, 1),
     (1, 1, 0.0, 1, 1.0, 1, 1.0, 1), (1, 5, 0.0, 2, 1.0, 3, 1.0, 1), (1, 150, 0.0, 3, 1.0, 4, 1.0, 1),
+    # Links in an article: runs of them are no main text, single ones are.
     (1, 3, 1.0, 4, 1.0, 5, 1.0, 0), (1, 6, 1.0, 5, 1.0, 3, 1.0, 0), (1, 4, 1.0, 40, 0.0, 6, 1.0, 0),
+    (1, 7, 1.0, 60, 0.0, 5, 1.0, 0), (1, 12, 1.0, 9, 1.0, 11, 1.0, 0), (1, 5, 1.0, 4, 1.0, 0, 0.0, 0),
+    (1, 6, 1.0, 8, 1.0, 50, 0.0, 0), (1, 11, 0.9, 7, 1.0, 0, 0.0, 0), (1, 8, 1.0, 0, 0.0, 6, 1.0, 0),
+    (1, 1, 1.0, 1, 1.0, 2, 1.0, 0), (1, 1, 1.0, 50, 0.0, 1, 1.0, 0), (1, 20, 1.0, 15, 1.0, 18, 1.0, 0),
+    (1, 30, 1.0, 60, 0.0, 25, 1.0, 0), (0, 1, 0.0, 1, 1.0, 1, 1.0, 0), (0, 20, 1.0, 18, 1.0, 16, 1.0, 0),
+    (1, 8, 1.0, 0, 0.0, 60, 0.0, 1), (1, 5, 1.0, 0, 0.0, 4, 0.0, 1), (1, 3, 1.0, 45, 0.0, 70, 0.0, 1),
+    (1, 40, 1.0, 60, 0.0, 50, 0.0, 1), (1, 25, 1.0, 30, 0.0, 0, 0.0, 1), (1, 12, 0.8, 6, 0.0, 35, 0.1, 1),
+    (1, 6, 1.0, 80, 0.1, 0, 0.0, 1), (1, 90, 0.9, 5, 0.0, 8, 0.0, 1), (1, 10, 1.0, 0, 0.0, 0, 0.0, 1),
     (0, 2, 1.0, 1, 1.0, 3, 1.0, 0), (0, 5, 1.0, 30, 0.0, 4, 1.0, 0), (0, 4, 0.0, 2, 1.0, 3, 1.0, 0),
     (0, 3, 0.0, 0, 0.0, 4, 1.0, 0), (0, 6, 0.0, 5, 1.0, 0, 0.0, 0), (0, 9, 0.8, 12, 0.9, 7, 1.0, 0),
     (0, 45, 0.0, 30, 0.0, 2, 1.0, 1), (0, 70, 0.0, 1, 1.0, 1, 1.0, 1), (0, 5, 0.0, 40, 0.0, 1, 1.0, 0),
@@ -63,8 +75,13 @@ LABELLED_BLOCKS = [
     (0, 3, 0.0, 70, 0.0, 3, 1.0, 0), (0, 2, 0.0, 90, 0.0, 2, 1.0, 0), (0, 6, 0.0, 30, 0.0, 4, 1.0, 0),
     (0, 8, 0.0, 50, 0.0, 5, 1.0, 0), (0, 5, 0.0, 1, 1.0, 2, 1.0, 0), (0, 4, 0.0, 2, 1.0, 3, 0.0, 0),
     (0, 3, 0.0, 5, 0.0, 4, 0.0, 0), (0, 2, 0.0, 3, 0.0, 0, 0.0, 0), (0, 6, 0.0, 4, 0.0, 6, 0.0, 0),
+    (0, 2, 1.0, 1, 1.0, 3, 0.0, 0), (0, 3, 1.0, 2, 1.0, 0, 0.0, 0), (0, 2, 1.0, 3, 1.0, 8, 0.0, 0),
+    (0, 1, 1.0, 3, 0.0, 2, 1.0, 0), (0, 5, 1.0, 4, 1.0, 0, 0.0, 0), (0, 9, 1.0, 6, 1.0, 5, 0.0, 0),
     (0, 3, 1.0, 60, 0.0, 50, 0.0, 0), (0, 6, 1.0, 45, 0.0, 70, 0.0, 0), (0, 4, 1.0, 2, 1.0, 80, 0.0, 0),
 ]
+# Whatever stands beside them: unlinked blocks in an article are main text, blocks in menus, adverts and the like are none.
+LABELLED_BLOCKS += [(1, *row[1:-1], 1) for row in LABELLED_BLOCKS if row[0] == 0 and row[2] <= 0.5]
+LABELLED_BLOCKS += [(-1, *row[1:-1], 0) for row in LABELLED_BLOCKS if row[0] >= 0]
 
 
 def train_tree(spark: SparkSession, labelled=LABELLED_BLOCKS) -> tuple:
@@ -72,7 +89,7 @@ def train_tree(spark: SparkSession, labelled=LABELLED_BLOCKS) -> tuple:
     rows = spark.createDataFrame([(float(r[-1]), [float(x) for x in r[:-1]]) for r in labelled],
                                  "label DOUBLE, features ARRAY<DOUBLE>")
     # Many bins, so that thresholds lie between neighbouring values.
-    model = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=42).fit(
+    model = DecisionTreeClassifier(maxDepth=12, maxBins=256, seed=42).fit(
         rows.select("label", array_to_vector("features").alias("features")))
 
     def read(node):
@@ -89,19 +106,24 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.blocks, self.parts, self.linked = [], [], [], 0
+        self.blocks, self.parts, self.linked = [], [], 0
+        # Open elements as (tag, place, apart), and for each tag the positions of its open elements, so
+        # that pages with very many unclosed tags take no longer than others.
+        self.open, self.positions = [], defaultdict(list)
 
     def place(self) -> int | None:
         return self.open[-1][1] if self.open else 0
 
-    def wrapped(self) -> bool:
-        """Whether only names and forms set this place apart, so that an article may still begin.
+    def apart(self) -> bool:
+        """Whether no article may begin here: more than names and forms sets this place apart.
 
         Inside an article, what a name sets apart (comments, say) may be built of articles itself.
         """
-        apart = [i for i, (_, place) in enumerate(self.open) if place == -1]
-        return bool(apart) and not any(self.open[i][0] in ASIDE | {"header"} or i and self.open[i - 1][1] == 1
-                                       for i in apart)
+        return bool(self.open) and self.open[-1][2]
+
+    def close_from(self, i: int) -> None:
+        while len(self.open) > i:
+            self.positions[self.open.pop()[0]].pop()
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
@@ -111,17 +133,14 @@ class Blocks(HTMLParser):
 
     def close_open(self, tag: str, until: frozenset) -> None:
         """End the innermost open ``tag``, unless an element of ``until`` stands between."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if self.open[i][0] in until:
-                return
+        last = {t: self.positions[t][-1] for t in {tag, *until} if self.positions.get(t)}
+        if tag in last and last[tag] == max(last.values()):
+            self.close_from(last[tag])
 
     def end_head(self) -> None:
         """End an open head, whose end tag may be left out, where something that cannot stand in it begins."""
         if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body":
@@ -144,13 +163,15 @@ class Blocks(HTMLParser):
             place = None
         elif tag in ASIDE:
             place = -1
-        elif tag in ("article", "main") and not named and (place == 0 or self.wrapped()):
+        elif tag in ("article", "main") and not named and (place == 0 or not self.apart()):
             place = 1
         elif named or place == 0 and (tag == "header" or names & HEADERS):
             place = -1
         elif place == 1 and tag == "form":  # a sign-up in an article, but it may also span all of main
-            place = -1 if any(t == "article" for t, _ in self.open) else 0
-        self.open.append((tag, place))
+            place = -1 if self.positions.get("article") else 0
+        apart = self.apart() or place == -1 and (tag in ASIDE or tag == "header" or self.place() == 1)
+        self.positions[tag].append(len(self.open))
+        self.open.append((tag, place, apart))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -162,7 +183,7 @@ class Blocks(HTMLParser):
             self.end_head()
         if self.place() is not None:
             self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.positions.get("a"):
                 self.linked += len(data.split())
 
 
@@ -177,10 +198,10 @@ def page_blocks(html: str) -> list[tuple]:
 def main_text(html: str, tree: tuple) -> str:
     """The blocks that ``tree`` takes for main text, one per line."""
     blocks = page_blocks(html)
-    shape = [(0, 0.0), *((words, linked / words) for _, _, words, linked in blocks), (0, 0.0)]
-    kept = []
-    for i, (text, place, *_) in enumerate(blocks):
-        features, node = (place, *shape[i + 1], *shape[i], *shape[i + 2]), tree
+    outside, kept = ("", None, 0, 0), []
+    for before, (text, place, words, linked), after in zip([outside, *blocks], blocks, [*blocks[1:], outside]):
+        beside = [(b[2], b[3] / b[2]) if b[1] == place else (0, 0.0) for b in (before, after)]
+        features, node = (place, words, linked / words, *beside[0], *beside[1]), tree
         while isinstance(node, tuple):
             column, threshold, at_most, above = node
             node = at_most if features[column] <= threshold else above
@@ -190,9 +211,9 @@ def main_text(html: str, tree: tuple) -> str:
 
 
 def extracted(html: Column, tree: tuple) -> Column:
-    """The main text of each page; empty for an empty page or one without main text."""
+    """The main text of each page; empty for a null or empty page and for one without main text."""
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
         return pages.map(lambda html: main_text(html, tree))
 
-    return extract(html)
+    return extract(whole_text(html))

@@ -55,11 +55,12 @@ def simhash(text: str, shingle: int) -> int:
 
 
 def fingerprint(text: Column, shingle: int) -> Column:
+    """:func:`simhash` of each whole text; 0 for a null or empty one."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: simhash(t, shingle)).astype("int64")
 
-    return of(text)
+    return of(whole_text(text))
 
 
 def ball(bits: int, radius: int) -> list[int]:
@@ -118,7 +119,7 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, crowd: int
     with equal fingerprints are one node, so thousands of copies cost no more
     than one.  Repeated rows return a row each.
     """
-    rows = settled(docs.select("doc_id", fingerprint(whole_text("text"), shingle).alias("fp")))
+    rows = settled(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")))
     nodes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = components(near_links(nodes.select("fp"), max_bits, crowd))
     nodes = (nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")

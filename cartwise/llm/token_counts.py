@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwise.llm.text import whole_text
+
 CHUNK = 100_000
 OVERLAP = 1_000
 MARK = "▁"  # stands for a space in the vocabulary
@@ -77,11 +79,11 @@ def whole_character(data: bytes, at: int) -> int:
 
 
 def token_count(text: Column, model: bytes, chunk: int = CHUNK, overlap: int = OVERLAP) -> Column:
-    """Number of tokens of each whole text, without special tokens; 0 for an empty text."""
+    """Number of tokens of each whole text, without special tokens; 0 for a null or empty text."""
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = Counter(model, chunk, overlap)
         for texts in batches:
             yield pd.Series(counter.count(texts.tolist()), dtype="int64")
 
-    return count(text)
+    return count(whole_text(text))

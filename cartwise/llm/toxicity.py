@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.text import whole_text
+from cartwise.llm.text import whole_text, written
 
 HASH_BITS = 22
 STEM = 4
@@ -58,19 +58,28 @@ class Rows:
         return np.bincount(self.column, y[self.row], self.width) / self.n
 
 
-def _choose(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Features of at least ``LEAST_TEXTS`` toxic texts and much rarer in unlabelled text."""
-    t, u = (np.bincount(np.concatenate(x), minlength=1 << HASH_BITS) for x in (toxic, unlabelled))
-    lift = (t / len(toxic)) / ((u + 1) / (len(unlabelled) + 1))
-    return np.flatnonzero((t >= LEAST_TEXTS) & (lift >= LEAST_LIFT))
+def telling_features(texts: DataFrame) -> DataFrame:
+    """Each of the ``texts`` (toxic, f) with only those features ``f`` that speak for toxicity.
+
+    These are in at least ``LEAST_TEXTS`` toxic texts and much rarer in unlabelled ones.
+    """
+    n = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    t, u = (F.count_if(F.col("toxic") == kind) for kind in (True, False))
+    lift = (t / max(n.get(True, 0), 1)) / ((u + 1) / (n.get(False, 0) + 1))
+    single = texts.select("text_id", "toxic", F.explode("f").alias("feature"))
+    chosen = single.groupBy("feature").agg(t.alias("t"), lift.alias("lift")).where(
+        (F.col("t") >= LEAST_TEXTS) & (F.col("lift") >= LEAST_LIFT)).select("feature")
+    kept = single.join(chosen, "feature").groupBy("text_id").agg(F.collect_list("feature").alias("f"))
+    return texts.drop("f").join(kept, "text_id", "left").withColumn(
+        "f", F.array_sort(F.coalesce("f", F.array().cast("array<int>"))))
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray, float]:
-    """(features, weights, bias) that minimise the non-negative risk by Adam."""
+    """(features, weights, bias) that minimise the non-negative risk by Adam, with all features of the texts."""
     if not toxic or not unlabelled:
         return np.zeros(0, np.int64), np.zeros(0), float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999))))
-    chosen = _choose(toxic, unlabelled)
+    chosen = np.unique(np.concatenate([*toxic, *unlabelled])).astype(np.int64)
     p, u = Rows(toxic, chosen), Rows(unlabelled, chosen)
     w = np.zeros(len(chosen) + 1)
     w[-1] = np.log(prior / (1 - prior))
@@ -95,20 +104,27 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, f
 
     Toxic examples are the documents labelled 1.  Unlabelled text is drawn from all
     documents, whatever their labels.  The class prior is the share of 1 among labels.
-    Both sets are drawn by a hash of the doc_id, up to a fixed number.
+    Both sets are drawn by a hash of the doc_id: ``MOST_TOXIC`` and ``MOST_UNLABELLED`` texts at most.
+    Features are chosen in Spark, and only the chosen ones of these texts come to the driver, so its
+    memory does not grow with the length of texts.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null")
     n, n_toxic = labels.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     prior = min(max((n_toxic or 0) / max(n, 1), 1e-3), 0.5)
 
-    def drawn(rows: DataFrame, most: int) -> list[np.ndarray]:
+    def drawn(rows: DataFrame, most: int, toxic: bool) -> DataFrame:
         keys = rows.select("doc_id", F.xxhash64("doc_id", F.lit(7)).alias("draw")).distinct()
         chosen = keys.orderBy("draw", "doc_id").limit(most)
-        texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(features("text").alias("f")).toPandas()
-        return [np.asarray(f, dtype=np.int64) for f in texts["f"]]
-
-    return fit(drawn(labels.where("toxic = 1"), MOST_TOXIC),
-               drawn(docs.where("doc_id is not null"), MOST_UNLABELLED), prior)
+        texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+        return texts.select(F.lit(toxic).alias("toxic"), features("text").alias("f"))
+
+    texts = drawn(labels.where("toxic = 1"), MOST_TOXIC, True).unionByName(
+        drawn(docs.where("doc_id is not null"), MOST_UNLABELLED, False))
+    texts = written(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    told = telling_features(texts).select("toxic", "f").toPandas()
+    toxic, unlabelled = ([np.asarray(f, dtype=np.int64) for f in told["f"][told["toxic"] == kind]]
+                         for kind in (True, False))
+    return fit(toxic, unlabelled, prior)
 
 
 def toxicity(text: str | Column, model: tuple[np.ndarray, np.ndarray, float]) -> Column:
