@@ -62,6 +62,11 @@ class Marketplace:
         """Folder of the rankers fitted for this feed location, still found when orders arrive."""
         return self._by_location("rankers")
 
+    @cached_property
+    def nightly_root(self) -> str:
+        """Folder of the nightly runs over this feed location."""
+        return self._by_location("nightly")
+
     def output_path(self, name: str) -> str:
         """Folder of a published table (each write adds a version that replaces the last)."""
         return os.path.join(self.root, "tables", name)

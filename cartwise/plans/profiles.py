@@ -232,9 +232,13 @@ def restaurant_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def order_totals_table(mk: Marketplace) -> DataFrame:
     """Distinct orders with their total value from distinct lines (null when unpriced)."""
-    lines = distinct_lines(mk.order_lines).where(F.col("item_price").isNotNull())
+    return valued_orders(mk.orders, mk.order_lines)
+
+
+def valued_orders(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    lines = distinct_lines(order_lines).where(F.col("item_price").isNotNull())
     totals = P.order_totals(lines).select("order_id", "total_order_value")
-    return mk.orders.join(totals, "order_id", "left").select(
+    return orders.join(totals, "order_id", "left").select(
         "order_id", "user_id", "restaurant_id", "order_timestamp", "city", "total_order_value")
 
 
