@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.text import settled
+from cartwise.llm.text import settled, written
 
 
 def _hang(pairs: DataFrame) -> DataFrame:
-    """Each node's neighbours ``b``, and itself, with the smallest of them as ``low``."""
-    low = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return pairs.join(low, "a")
+    """Each node's neighbours ``b``, and itself, with the smallest of them as ``low``.
+
+    The smallest ones are written first: joined as they are read, they let Spark split
+    the neighbours of a node that holds a large share of all links.
+    """
+    return pairs.join(written(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))), "a")
 
 
 def _state(links: DataFrame) -> tuple:
@@ -35,8 +38,8 @@ def components(links: DataFrame) -> DataFrame:
     state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_hang(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .distinct())
+        large = settled(_hang(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                        .distinct())
         hung = _hang(large)
         small = (hung.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(hung.select("a", F.col("low").alias("b"))).distinct())

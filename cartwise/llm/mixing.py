@@ -9,50 +9,73 @@ the integral of its schedule; the mix is the documents sorted by that place.
 
 Running totals over a source never pass through one task: documents are dealt
 into slots of about ``SLOT_ROWS``, slots are summed, and the totals before each
-slot are added to running totals inside it.
+slot are added to running totals inside it.  Sources are a table like any other, so
+there may be as many as there are web hosts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.llm.text import settled, written
+from cartwise.operators.joins import dimension_join
+
 SLOT_ROWS = 10_000
-# Sources are named in a mix's settings, so their table is small; this is checked.
-MAX_SOURCES = 100_000
+# Tables of sources of up to this many bytes are sent to every task.
+SMALL_TABLE = 8 << 20
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """A source's weight at the start and at the end of the run."""
+def by_source(plan: dict[str | None, tuple[float, float]]):
+    """Schedules for a few sources by name, each with its weight at the start and at the end.
+
+    Sources that ``plan`` leaves out have no weight.
+    """
+    def of(source: Column, nth: Column) -> tuple[Column, Column]:
+        ends = [F.lit(0.0), F.lit(0.0)]
+        for name, weights in plan.items():
+            ends = [F.when(source.eqNullSafe(F.lit(name)), F.lit(float(w))).otherwise(rest)
+                    for w, rest in zip(weights, ends)]
+        return tuple(ends)
 
-    start: float
-    end: float
+    return of
 
-    @property
-    def weight(self) -> float:
-        """Integral over the run."""
-        return (self.start + self.end) / 2
+
+def numbered_sources(sources: DataFrame) -> DataFrame:
+    """``sources`` with ``nth``: the place of each by code point, from 0, null last.
+
+    Sorted rows are counted per task, and each task's rows follow those of the tasks before it.
+    """
+    ordered = settled(sources.orderBy(F.asc_nulls_last("source")).withColumn("at", F.monotonically_increasing_id()))
+    task = F.shiftright("at", 33)
+    tasks = ordered.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    ahead = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("ahead"))
+    within = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (ordered.withColumn("task", task).join(F.broadcast(ahead), "task")
+            .withColumn("nth", F.col("ahead") + within).drop("at", "task", "ahead"))
 
 
-def source_targets(sizes: dict, weights: dict, share: float, most: float) -> dict:
-    """Words to take per source: ``share`` of all words by weight, at most ``most`` times its size.
+def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
+    """``sources`` with ``target``: ``share`` of all words by weight, at most ``most`` times its size.
 
-    What a full source cannot take is shared out again among the others.
+    ``sources`` needs the columns source_size and weight.  What a full source cannot
+    take is shared out again among the others: words per unit of weight rise until no
+    further source is full, each time from sums over the whole table.
     """
-    left, targets, open_ = share * sum(sizes.values()), {}, [s for s in sizes if sizes[s] > 0]
-    while open_:
-        unit = left / sum(weights[s] for s in open_)
-        full = [s for s in open_ if unit * weights[s] >= most * sizes[s]]
-        if not full:
-            return {s: 0.0 for s in sizes} | targets | {s: unit * weights[s] for s in open_}
-        for s in full:
-            targets[s] = most * sizes[s]
-            left -= targets[s]
-        open_ = [s for s in open_ if s not in targets]
-    return {s: 0.0 for s in sizes} | targets
+    weight, room = F.col("weight"), F.lit(float(most)) * F.col("source_size")
+    unit = 0.0
+    while True:
+        full = weight * F.lit(unit) >= room
+        # Weights are summed as decimals, so that the order of rows cannot change the result.
+        sums = sources.agg(F.sum("source_size").alias("all"), F.sum(F.when(full, F.col("source_size"))).alias("full"),
+                           F.sum(F.when(~full, weight.cast("decimal(28,12)"))).alias("open")).first()
+        if not sums["open"]:
+            break
+        higher = (share * sums["all"] - most * (sums["full"] or 0)) / float(sums["open"])
+        if higher <= unit:
+            break
+        unit = higher
+    return sources.withColumn("target", F.when(full, room).otherwise(weight * F.lit(unit)))
 
 
 def training_place(share: Column, start: Column, end: Column) -> Column:
@@ -70,8 +93,9 @@ def mix(docs: DataFrame, size: Column, schedules, share: float = 1.5, most: floa
     """Every document with what the mix takes of it.
 
     ``docs`` needs the columns doc_id and source.  ``size`` is a document's
-    length in words, and ``schedules`` maps the list of sources (null among
-    them, if any) to a dict with a Schedule for each.  Returns ``row`` (all columns
+    length in words.  ``schedules`` maps two columns, a source and its place among
+    the sources by code point (from 0, null last), to its weight at the start and at
+    the end of the run.  Returns ``row`` (all columns
     of ``docs`` as they were), size, source_size, target (its source's), taken
     (words taken, passes added up) and place (0 to 1, of its first pass; null if
     nothing is taken).  The document at which a source's target is met is taken
@@ -81,20 +105,16 @@ def mix(docs: DataFrame, size: Column, schedules, share: float = 1.5, most: floa
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id"), F.col("source"),
                        F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    found = (rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-             .limit(MAX_SOURCES + 1).collect())
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    plan = schedules([r["source"] for r in found])
-    sizes = {r["source"]: r["size"] for r in found}
-    targets = source_targets(sizes, {s: plan[s].weight for s in sizes}, share, most)
-    table = docs.sparkSession.createDataFrame(
-        [(r["source"], i, r["size"], float(targets[r["source"]]), float(plan[r["source"]].start),
-          float(plan[r["source"]].end), 1 + r["n"] // SLOT_ROWS) for i, r in enumerate(found)],
-        "of STRING, number INT, source_size LONG, target DOUBLE, start DOUBLE, end DOUBLE, slots LONG")
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    dealt = (rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("draw", draw).withColumn("slot", F.pmod("draw", "slots")))
+    found = numbered_sources(rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), (1 + F.floor(F.count(F.lit(1)) / SLOT_ROWS)).alias("slots")))
+    start, end = schedules(F.col("source"), F.col("nth"))
+    found = written(found.withColumns({"start": start, "end": end, "weight": (start + end) / 2}))
+    # Null is a source too, so sources meet by a key that is never null.
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("of")
+    table = source_targets(found, share, most).select(
+        key, F.col("nth").alias("number"), "source_size", "target", "start", "end", "slots")
+    dealt = (dimension_join(rows.select("*", key), table, "of", max_broadcast_bytes=SMALL_TABLE, salt_cols=["doc_id"])
+             .withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("slot", F.pmod("draw", "slots")))
     slots = dealt.groupBy("number", "slot").agg(F.sum("size").alias("slot_size"))
     before = Window.partitionBy("number").orderBy("slot")
     slots = slots.select("number", "slot", (F.sum("slot_size").over(before) - F.col("slot_size")).alias("ahead"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import components
-from cartwise.llm.text import settled, whole_text
+from cartwise.llm.text import settled, whole_text, written
 
 CROWD = 64
 SEED = 42
@@ -124,9 +124,10 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, crowd: int
     roots = components(near_links(nodes.select("fp"), max_bits, crowd))
     nodes = (nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
              .withColumn("root", F.coalesce("root", "fp")))
-    smallest = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(nodes.join(smallest, "root").select("fp", "component_id"), "fp") \
-        .select("doc_id", "fp", "component_id")
+    # The small sides are written first, so that Spark can split the rows of a large group.
+    smallest = written(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    groups = written(nodes.join(smallest, "root").select("fp", "component_id"))
+    return rows.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:

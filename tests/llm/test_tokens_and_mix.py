@@ -77,9 +77,39 @@ def test_token_files_read_back_in_order(spark, tmp_path, monkeypatch):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
-def test_targets_share_out_what_full_sources_leave():
-    targets = mixing.source_targets({"a": 100, "b": 100, "c": 100, "d": 0}, {"a": 5, "b": 2, "c": 1, "d": 5}, 1.5, 2)
+def test_targets_share_out_what_full_sources_leave(spark):
+    sources = spark.createDataFrame([("a", 100, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), ("d", 0, 5.0)],
+                                    "source STRING, source_size LONG, weight DOUBLE")
+    targets = {r.source: r.target for r in mixing.source_targets(sources, 1.5, 2).collect()}
     assert targets == pytest.approx({"a": 200, "b": 500 / 3, "c": 250 / 3, "d": 0})
+    assert {r.target for r in mixing.source_targets(sources, 3, 2).collect()} == {200, 0}
+
+
+def test_many_sources_are_numbered_and_shared_out_like_a_few(spark, monkeypatch):
+    names = [f"host{i % 97}" for i in range(400)] + ["", None, "\U0001f642", "\uffff"] * 5
+    docs = spark.createDataFrame([(i, n, i % 7) for i, n in enumerate(names)], "doc_id LONG, source STRING, size LONG")
+    few = mixing.mix(docs, F.col("size"), jobs.source_schedules).select("row.*", "taken", "target").collect()
+    monkeypatch.setattr(mixing, "SMALL_TABLE", 0)
+    many = mixing.mix(docs, F.col("size"), jobs.source_schedules).select("row.*", "taken", "target").collect()
+    assert len(few) == len(names) and Counter(few) == Counter(many)
+
+    # The same by hand: weights by place in the sorted names, and the excess shared out again.
+    order = sorted(set(names) - {None}) + [None]
+    weights = {n: (5, 2, 1)[i % 3] for i, n in enumerate(order)}
+    sizes = Counter()
+    for i, n in enumerate(names):
+        sizes[n] += i % 7
+    targets, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        unit = left / sum(weights[n] for n in order if n not in targets)
+        full = [n for n in order if n not in targets and unit * weights[n] >= 2 * sizes[n]]
+        if not full:
+            break
+        for n in full:
+            targets[n] = 2 * sizes[n]
+            left -= targets[n]
+    expected = {n: targets.get(n, unit * weights[n]) for n in order}
+    assert {r.source: r.target for r in few} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("slot_rows", [10_000, 7])
@@ -104,14 +134,14 @@ def test_mix_takes_each_source_to_its_target(spark, monkeypatch, slot_rows):
 
 def test_schedules_shape_the_run(spark):
     docs = table(spark, [prose(i, 20) for i in range(3000)], sources=("early", "late"))
-    plan = {"early": mixing.Schedule(2, 0), "late": mixing.Schedule(0, 2)}
-    mixed = mixing.mixed_documents(docs, word_count("text"), lambda sources: plan, share=1.0)
+    plan = mixing.by_source({"early": (2, 0), "late": (0, 2)})
+    mixed = mixing.mixed_documents(docs, word_count("text"), plan, share=1.0)
     assert mixed.columns == docs.columns
     order = [r.source for r in mixed.collect()]
     # Of a source whose weight falls from 2 to 0, three quarters are used in the first half.
     first = Counter(order[:len(order) // 2])
     assert len(order) == 3000 and first["early"] / 1500 == pytest.approx(0.75, abs=0.03)
-    assert mixing.mixed_documents(docs.where("false"), word_count("text"), lambda sources: {}).count() == 0
+    assert mixing.mixed_documents(docs.where("false"), word_count("text"), mixing.by_source({})).count() == 0
 
 
 def test_pipeline_stages_pass_on_documents(spark):
