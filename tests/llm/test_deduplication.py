@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from rows import ODD_TEXTS, odd_table, prose, table
 
+from cartwise.llm import components as components_module
 from cartwise.llm import exact_dedup, simhash
 from cartwise.llm.components import components
 
@@ -132,3 +133,21 @@ def test_near_groups_take_the_smallest_id(spark):
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {keep for _, keep in expected}
+
+
+def _static_joins(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exploded_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(simhash, "settled", lambda df: plans.append(_static_joins(df)) or df)
+    prints = spark.range(100).selectExpr("id * 7919 AS fp")
+    plans.append(_static_joins(simhash.near_links(prints)))
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in p for p in plans)
+
+
+def test_component_rounds_do_not_broadcast_nodes(spark):
+    links = spark.createDataFrame([(i + 1, i) for i in range(50)], "a LONG, b LONG")
+    assert "BroadcastHashJoin" not in _static_joins(components_module._hang(links))
+    assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 51)}
