@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cartwise.plans import carts, evaluation, profiles, sampling
@@ -55,3 +57,14 @@ def test_rankings_are_compared_in_one_shuffle(spark):
     rows = Marketplace(spark, data_dir("sf0.001")).test_rows
     both = M.ranking_metrics(rows, {"a": "candidate_popularity", "b": "candidate_price"})
     assert plan_of(both).count("Exchange hashpartitioning") == 1
+
+
+def test_more_lines_are_dealt_over_more_tasks(spark, monkeypatch):
+    from cartwise.operators import baskets as B
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")
+    few = B.distinct_lines(lines)
+    monkeypatch.setattr(B, "TASK_BYTES", 500)
+    many = B.distinct_lines(lines)
+    tasks = int(re.search(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan_of(many)).group(1))
+    assert tasks * 500 >= B.input_bytes(lines) and tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(few.collect()) == sorted(many.collect())
