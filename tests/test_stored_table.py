@@ -48,7 +48,7 @@ def test_rows_come_back_from_one_row_per_cart(spark, tmp_path):
 def test_stored_table_takes_less_than_two_bytes_a_candidate(spark):
     mk = Marketplace(spark, data_dir("sf0.01"))
     n = mk.training.count()
-    size, _ = W.data_size(spark, W.latest_version(spark, mk.output_path("training_carts")))
+    size, _ = W.data_size(spark, W.latest_version(spark, mk.output_path("training_by_cart")))
     assert size < 2 * n
 
 
