@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cartwise.operators import baskets as B
 from cartwise.operators import metrics as M
 from cartwise.operators import training as T
 from cartwise.plans.context import Marketplace
@@ -60,3 +61,12 @@ def test_rankings_shuffle_carts_not_candidates(spark, monkeypatch):
     dealt = re.findall(r"Exchange hashpartitioning\(snapshot_id#\d+L, (\d+)\), (\w+)", plan)
     assert len(dealt) == 1 and int(dealt[0][0]) > 8 and dealt[0][1] == "REPARTITION_BY_NUM"
     assert plan.index("Generate") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_carts_are_stored_where_their_orders_lie(spark, monkeypatch):
+    """Lines and orders are shuffled once each, also when they need more tasks; carts never are."""
+    for task_bytes in (B.TASK_BYTES, 500):
+        monkeypatch.setattr(B, "TASK_BYTES", task_bytes)
+        plan = Marketplace(spark, data_dir("sf0.001"))._build_carts()._jdf.queryExecution().executedPlan().toString()
+        keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+        assert sorted(keys) == ["order_id", "order_id", "restaurant_id"], plan
