@@ -68,3 +68,11 @@ def test_more_lines_are_dealt_over_more_tasks(spark, monkeypatch):
     tasks = int(re.search(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan_of(many)).group(1))
     assert tasks * 500 >= B.input_bytes(lines) and tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_valued_orders_are_dealt_beside_their_lines(spark, monkeypatch):
+    from cartwise.operators import baskets as B
+    from cartwise.plans.context import Marketplace
+    monkeypatch.setattr(B, "TASK_BYTES", 500)
+    plan = plan_of(profiles.order_totals_table(Marketplace(spark, data_dir("sf0.001"))))
+    assert plan.count("Exchange hashpartitioning(order_id") == 2, plan
