@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.operators import cohorts as K
 from cartwise.operators import replay as R
 from cartwise.plans import carts, evaluation, sampling
 from cartwise.plans.context import Marketplace
@@ -169,3 +170,14 @@ def test_static_replay_equals_the_round_by_round_replay(spark, base):
     loop = R.sequential_replay(rows, lambda df: df, 10, 3, score_col="candidate_popularity")
     closed = R.static_replay(rows, "candidate_popularity", 10, 3)
     assert loop.exceptAll(closed).count() == 0 and closed.exceptAll(loop).count() == 0
+
+
+def test_orders_before_a_known_time_count_without_being_ranked(spark):
+    """Made-up orders, one every 20 minutes, two at the same instant every time, a fifth of them of guests."""
+    orders = spark.range(400).selectExpr(
+        "id AS order_id", "IF(id % 5 = 0, NULL, id % 3) AS user_id",
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' + make_dt_interval(0, 0, CAST(id DIV 2 * 20 AS INT)) AS order_timestamp")
+    since = 1_735_689_600_000_000 + 100 * 1_200_000_000
+    every = K.prior_order_counts(orders).where("order_timestamp >= TIMESTAMP_NTZ '2025-01-02 09:20:00'")
+    late = K.prior_order_counts(orders, since=since)
+    assert late.count() == 160 and sorted(late.collect()) == sorted(every.select(late.columns).collect())
