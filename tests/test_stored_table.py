@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets as B
+from cartwise.operators import candidates as C
 from cartwise.operators import metrics as M
 from cartwise.operators import training as T
 from cartwise.plans.context import Marketplace
@@ -70,3 +71,11 @@ def test_carts_are_stored_where_their_orders_lie(spark, monkeypatch):
         plan = Marketplace(spark, data_dir("sf0.001"))._build_carts()._jdf.queryExecution().executedPlan().toString()
         keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
         assert sorted(keys) == ["order_id", "order_id", "restaurant_id"], plan
+
+
+def test_keys_of_a_carts_draws_are_joined_once_per_cart(spark):
+    orders, lines, menu, diners = feeds(spark)
+    carts = T.snapshot_table(orders, lines, menu, diners).join(C.whole_menus(menu), "restaurant_id")
+    plan = C.draw_from_menu(carts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat_ws(") == 1 and "concat_ws(|, 42, cand, cast(snapshot_id" in plan, plan
+    assert not [line for line in plan.splitlines() if "concat_ws(" in line and "md5(" in line], plan
